@@ -19,8 +19,10 @@ def sql_text(name: str) -> str:
     """Full SQL for one query, with the shared star prepended when it uses it."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     if body.startswith(STAR_PREFIX):
-        star = (SQL_DIR / "star.sql").read_text().rstrip().rstrip(",")
-        body = star + ",\n" + body.split("\n", 1)[1]
+        star = (SQL_DIR / "star.sql").read_text().rstrip()
+        rest = body.split("\n", 1)[1]
+        joiner = "\n" if rest.lstrip().upper().startswith("SELECT") else ",\n"
+        body = star + joiner + rest
     return body
 
 

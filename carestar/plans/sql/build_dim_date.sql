@@ -1,0 +1,2 @@
+-- uses: star
+SELECT * FROM dim_date
