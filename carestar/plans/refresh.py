@@ -50,6 +50,7 @@ class RefreshResult:
     """What a refresh did: per-run counts and the steps that committed."""
 
     runs: DataFrame | None = None
+    appended: DataFrame | None = None
     steps_done: list[str] = field(default_factory=list)
     step_rows: dict[str, int] = field(default_factory=dict)
 
@@ -119,6 +120,7 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     f_counts = _per_run(appended, "loaded_at", "facts_appended")
     wh.append("ops", "fact_runs", f_counts, batch_label)
     result.steps_done.append("facts")
+    result.appended = appended
     result.step_rows["fact_encounters"] = appended.count()
     return result
 

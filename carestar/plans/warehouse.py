@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-NAMESPACES = ("raw", "analytics", "quarantine", "ops", "extracts")
+NAMESPACES = ("raw", "analytics", "quarantine", "ops", "extracts", "staging")
 
 
 def empty_frame(spark: SparkSession, schema) -> DataFrame:
