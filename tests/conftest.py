@@ -40,3 +40,9 @@ def small(spark) -> str:
 @pytest.fixture(scope="session")
 def medium(spark) -> str:
     return str(data_root() / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark) -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return str(data_root().parent / "odd") if (data_root().parent / "odd").exists() else str(data_root() / "odd")
