@@ -60,6 +60,7 @@ def land_raw_feeds(wh: Warehouse, hospital_raw: DataFrame, measure_raw: DataFram
 
     Both feeds are checked for required columns before anything is written.
     """
+    # Both are checked (clean_* raise on missing columns) before either is written.
     cleaned = {
         "hospital_general": clean_hospital_feed(hospital_raw),
         "complications_deaths": clean_measure_feed(measure_raw),
