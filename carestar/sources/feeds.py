@@ -94,16 +94,24 @@ def read_measure_csv(spark: SparkSession, folder: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(folder)
     )
 
 
 def write_measure_csv(df: DataFrame, folder: str) -> None:
-    """Write a measure feed as CSV files with a header, quoting where needed."""
+    """Write a measure feed as CSV files with a header, quoting where needed.
+
+    Spark's CSV writer trims cell edges by default; that is switched off so
+    that text (measure names with extra spaces) survives the round trip.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
