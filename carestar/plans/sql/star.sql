@@ -53,7 +53,7 @@ meas_clean AS (
         CASE WHEN isfinite(los_value) THEN los_value END AS los_number
     FROM meas_num
 ),
-hosp_src AS (
+hosp_runs AS (
     SELECT PROVIDER_ID AS provider_id, HOSPITAL_NAME AS hospital_name, ADDRESS AS address, CITY AS city,
         STATE AS state, ZIP_CODE AS zip_code, COUNTY_NAME AS county_name,
         CASE
@@ -62,10 +62,14 @@ hosp_src AS (
             WHEN STATE IN ('AL', 'AR', 'DC', 'DE', 'FL', 'GA', 'KY', 'LA', 'MD', 'MS', 'NC', 'OK', 'SC', 'TN', 'TX', 'VA', 'WV') THEN 'South'
             ELSE 'West'
         END AS region,
-        HOSPITAL_TYPE AS hospital_type, HOSPITAL_OWNERSHIP AS hospital_ownership
+        HOSPITAL_TYPE AS hospital_type, HOSPITAL_OWNERSHIP AS hospital_ownership,
+        CAST(FETCHED_AT AS DATE) AS run_date
     FROM hosp_clean
     WHERE PROVIDER_ID IS NOT NULL
 ),
+hosp_src AS (
+    SELECT * EXCLUDE (run_date) FROM hosp_runs
+),
 dim_hospital AS (
     SELECT CAST(row_number() OVER (ORDER BY provider_id) AS BIGINT) AS hospital_key,
         provider_id, hospital_name, address, city, state, zip_code, county_name, region,

@@ -8,7 +8,8 @@ from carestar import queries
 from carestar.plans import oracles
 from compare import compare
 
-NAMES = sorted(oracles.all_oracles())
+# Queries whose input is staged outside the library are checked with the entry points.
+NAMES = sorted(n for n in oracles.all_oracles() if hasattr(queries, n))
 
 
 @pytest.mark.parametrize("name", NAMES)
