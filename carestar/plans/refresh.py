@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar import schemas
-from carestar.operators.keys import max_key
 from carestar.plans import loads
 from carestar.plans.kpis import VIEWS
 from carestar.plans.model import Star, build_dim_date
@@ -113,11 +112,13 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     if stop_after == "dim_diagnosis":
         return result
 
-    stored_f = wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS)
     candidates = loads.fact_candidates(m_runs, dim_h, dim_d)
+    stored_f = stored_facts_for(wh, candidates)
     new = loads.guard_new_facts(candidates, stored_f, null_safe=null_safe, single_run=as_of is not None)
-    keyed = loads.with_fact_keys(new, max_key(stored_f, "encounter_key"))
-    appended = wh.append("analytics", "fact_encounters", loads.fact_rows(keyed), batch_label)
+    keyed = loads.with_fact_keys(new, wh.max_key("analytics", "fact_encounters", "encounter_key"))
+    appended = wh.append("analytics", "fact_encounters", fact_partitions(loads.fact_rows(keyed)),
+                         batch_label, partition_by=("period_year",)).drop("period_year")
+    wh.record_max_key("fact_encounters", "encounter_key", appended)
     f_counts = _per_run(appended, "loaded_at", "facts_appended")
     wh.append("ops", "fact_runs", f_counts, batch_label)
     result.steps_done.append("facts")
@@ -126,6 +127,27 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     return result
 
 
+def fact_partitions(facts: DataFrame) -> DataFrame:
+    """Add the storage partition of a fact: the year of its period start."""
+    return facts.withColumn("period_year", F.year("period_start"))
+
+
+def stored_facts_for(wh: Warehouse, candidates: DataFrame) -> DataFrame:
+    """Stored facts that can share a guard key with ``candidates``.
+
+    A key includes the period start, so only the partitions of the batch's
+    period years (and undated facts) can match; the rest of the history is
+    never read.  The distinct years of a batch are a handful of values.
+    """
+    years = [r[0] for r in candidates.select(F.year("period_start").alias("y")).distinct().collect()
+             if r[0] is not None]
+    scope = F.col("period_year").isNull()
+    if years:
+        scope = scope | F.col("period_year").isin(*years)
+    return wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS, where=scope,
+                            extra=("period_year",))
+
+
 def current_star(wh: Warehouse) -> Star:
     """The star as stored: calendar, both dimensions and every committed fact batch."""
     spark = wh.spark

@@ -18,14 +18,14 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NAMESPACES = ("raw", "analytics", "quarantine", "ops", "extracts", "staging")
 
 
 def empty_frame(spark: SparkSession, schema) -> DataFrame:
     """An empty frame of ``schema`` that the optimizer prunes away."""
-    from pyspark.sql import functions as F
-
     cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
     return spark.range(1).select(*cols).where(F.lit(False))
 
@@ -135,19 +135,68 @@ class Warehouse:
         return [f"{base}/{b}" for b in list_children(self.spark, base)
                 if b.startswith("batch=") and exists(self.spark, f"{base}/{b}/_SUCCESS")]
 
-    def read_appended(self, namespace: str, table: str, schema) -> DataFrame:
-        """Union of every committed batch, or an empty frame of ``schema``."""
+    def read_appended(self, namespace: str, table: str, schema, where=None, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Union of every committed batch, or an empty frame of ``schema``.
+
+        Batches are partitions (``batch=...``) of the table folder, possibly
+        partitioned further (facts by ``period_year``); ``where`` on such a
+        column prunes whole folders before any file is read.  ``extra`` keeps
+        partition columns in the result.
+        """
         batches = self._batches(namespace, table)
+        cols = list(schema.fieldNames()) + list(extra)
         if not batches:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*batches)
-
-    def append(self, namespace: str, table: str, df: DataFrame, batch: str) -> DataFrame:
+            out = empty_frame(self.spark, schema)
+            for c in extra:
+                out = out.withColumn(c, F.lit(None).cast("int"))
+            return out.select(*cols)
+        read_schema = T.StructType(list(schema.fields) + [T.StructField(c, T.IntegerType()) for c in extra])
+        df = self.spark.read.schema(read_schema).option("basePath", self.path(namespace, table)).parquet(*batches)
+        if where is not None:
+            df = df.where(where)
+        return df.select(*cols)
+
+    def append(self, namespace: str, table: str, df: DataFrame, batch: str,
+               partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Commit ``df`` as a new batch folder labelled ``batch`` and read it back.
 
         Every call writes a new folder; an interrupted earlier try stays
         invisible (no ``_SUCCESS``), and callers guard against re-adding rows.
         """
-        target = f"{self.path(namespace, table)}/batch={batch}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        base = self.path(namespace, table)
+        target = f"{base}/batch={batch}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return self.spark.read.schema(df.schema).option("basePath", base).parquet(target).select(*df.columns)
+
+    # ----------------------------------------------------------- key marks
+
+    def record_max_key(self, table: str, key: str, appended: DataFrame) -> None:
+        """Log the largest key of a committed batch (one small aggregate)."""
+        mark = appended.agg(F.lit(table).alias("table_name"), F.max(key).alias("max_key"))
+        self.append("ops", "key_marks", mark, table)
+
+    def max_key(self, namespace: str, table: str, key: str) -> int:
+        """Largest key stored in an append table, without scanning the table.
+
+        The key-mark log answers it; a batch committed after the last mark
+        (an interrupted run) is scanned on its own.
+        """
+        marks_dir = self.path("ops", "key_marks")
+        marks = self._batches("ops", "key_marks")
+        best = 0
+        if marks:
+            df = self.spark.read.option("basePath", marks_dir).parquet(*marks).where(F.col("table_name") == table)
+            best = int(df.agg(F.max("max_key")).first()[0] or 0)
+        last_mark = max((self._commit_time(m) for m in marks), default=-1)
+        late = [b for b in self._batches(namespace, table) if self._commit_time(b) > last_mark]
+        if late:
+            v = self.spark.read.option("basePath", self.path(namespace, table)).parquet(*late).agg(F.max(key)).first()[0]
+            best = max(best, int(v or 0))
+        return best
+
+    def _commit_time(self, folder: str) -> int:
+        fs, p = _fs(self.spark, f"{folder}/_SUCCESS")
+        return int(fs.getFileStatus(p).getModificationTime())
