@@ -36,6 +36,7 @@ FEEDS = {
     "complications_deaths": schemas.MEASURE_FEED_SCHEMA,
 }
 PROGRESS = T.StructType([T.StructField("applied_upto", T.DateType())])
+SEEN = T.StructType([T.StructField("feed", T.StringType()), T.StructField("day", T.DateType())])
 INCREMENTS = T.StructType([
     T.StructField("region", T.StringType()),
     T.StructField("year", T.IntegerType()),
@@ -62,25 +63,39 @@ class DatedLoader:
     # ------------------------------------------------------------- staging
 
     def _staged_dirs(self, feed: str) -> list[str]:
+        """One committed folder per micro-batch id (a replayed batch holds the same rows)."""
         base = self.wh.path("staging", feed)
         seen, out = set(), []
         for name in list_children(self.spark, base):
             batch = name.split("-")[0]
-            if batch in seen or not exists(self.spark, f"{base}/{name}/_SUCCESS"):
+            if not name.startswith("batch=") or batch in seen or not exists(self.spark, f"{base}/{name}/_SUCCESS"):
                 continue
-            seen.add(batch)  # a replayed micro-batch holds the same rows
+            seen.add(batch)
             out.append(f"{base}/{name}")
         return out
 
-    def staged(self, feed: str) -> DataFrame:
+    def staged(self, feed: str, after: dt.date | None, upto: dt.date) -> DataFrame:
+        """Staged rows of fetch days in (after, upto]; other months' folders are not read."""
         dirs = self._staged_dirs(feed)
         if not dirs:
             return empty_frame(self.spark, FEEDS[feed])
-        return self.spark.read.schema(FEEDS[feed]).parquet(*dirs)
+        schema = T.StructType(list(FEEDS[feed].fields) + [T.StructField("fetch_month", T.DateType())])
+        df = self.spark.read.schema(schema).option("basePath", self.wh.path("staging", feed)).parquet(*dirs)
+        day = F.to_date("fetched_at")
+        scope = (F.col("fetch_month") <= F.trunc(F.lit(upto), "month")) & (day <= F.lit(upto))
+        if after is not None:
+            scope = scope & (F.col("fetch_month") >= F.trunc(F.lit(after), "month")) & (day > F.lit(after))
+        return df.where(scope).select(*FEEDS[feed].fieldNames())
 
     def stage(self, feed: str, rows: DataFrame, batch_id: int) -> None:
-        target = f"{self.wh.path('staging', feed)}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(target)
+        """Stage a micro-batch by fetch month and log the latest day it holds."""
+        target = f"{self.wh.path('staging', feed)}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("fetch_month", F.trunc(F.to_date("fetched_at"), "month")).write.mode("errorifexists") \
+            .partitionBy("fetch_month").parquet(target)
+        latest = rows.agg(F.max(F.to_date("fetched_at"))).first()[0]
+        if latest is not None:
+            seen = self.spark.createDataFrame([(feed, latest)], SEEN)
+            self.wh.append("ops", "stream_seen", seen, f"{batch_id:012d}")
 
     # ------------------------------------------------------------ progress
 
@@ -89,16 +104,15 @@ class DatedLoader:
         return log.agg(F.max("applied_upto")).first()[0]
 
     def complete_upto(self, end_of_input: bool) -> dt.date | None:
-        """Latest date that is complete on every stream."""
-        latest = []
-        for feed in self.feeds:
-            v = self.staged(feed).agg(F.max(F.to_date("fetched_at"))).first()[0]
-            if v is None:
-                return None
-            latest.append(v)
+        """Latest date that is complete on every stream (from the small seen-day log)."""
+        seen = self.wh.read_appended("ops", "stream_seen", SEEN)
+        latest = {r["feed"]: r["day"] for r in seen.groupBy("feed").agg(F.max("day").alias("day")).collect()}
+        if any(f not in latest for f in self.feeds):
+            return None
+        days = [latest[f] for f in self.feeds]
         if end_of_input:
-            return max(latest)
-        return min(latest) - dt.timedelta(days=1)
+            return max(days)
+        return min(days) - dt.timedelta(days=1)
 
     # --------------------------------------------------------------- apply
 
@@ -109,17 +123,10 @@ class DatedLoader:
         if upto is None or (done is not None and upto <= done):
             return
 
-        def window(df: DataFrame) -> DataFrame:
-            day = F.to_date("fetched_at")
-            cond = day <= F.lit(upto)
-            if done is not None:
-                cond = cond & (day > F.lit(done))
-            return df.where(cond)
-
         label = f"upto-{upto.isoformat()}"
-        hospitals = clean_hospital_feed(window(self.staged("hospital_general")))
+        hospitals = clean_hospital_feed(self.staged("hospital_general", done, upto))
         if "complications_deaths" in self.feeds:
-            measures = clean_measure_feed(window(self.staged("complications_deaths")))
+            measures = clean_measure_feed(self.staged("complications_deaths", done, upto))
             stored_h = self.wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
             result = load_dimensions_and_facts(self.wh, hospitals, measures, batch_label=label)
             self._append_volume(stored_h, hospitals, result.appended, label)
