@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import duckdb
 
@@ -21,37 +20,44 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
 
 
-def normalized(cols, rows, keep, places):
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def normalized(cols, rows, keep):
     idx = [cols.index(c) for c in keep]
-    return Counter(tuple(_norm(r[i], places) for i in idx) for r in rows)
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rows), key=_sort_key)
 
 
-def compare(df, folder: str, sql: str, places: int = 9) -> tuple[bool, str]:
-    """True when both sides hold the same rows (floats to ``places`` digits)."""
+def compare(df, folder: str, sql: str) -> tuple[bool, str]:
+    """True when both sides hold the same rows (floats to a relative 1e-9)."""
     spark_cols = df.columns
     spark_rows = [tuple(r) for r in df.collect()]
     duck_cols, duck_rows = duckdb_rows(folder, sql)
     if [c.lower() for c in spark_cols] != [c.lower() for c in duck_cols]:
         return False, f"columns differ: {spark_cols} vs {duck_cols}"
     keep = [c for c in spark_cols if c not in OPEN_COLUMNS]
-    a = normalized(spark_cols, spark_rows, keep, places)
-    b = normalized(duck_cols, duck_rows, keep, places)
-    if a == b:
-        return True, f"{len(spark_rows)} rows match"
-    only_a = list((a - b).elements())[:3]
-    only_b = list((b - a).elements())[:3]
-    return False, f"{len(spark_rows)} vs {len(duck_rows)} rows; spark only {only_a}; duckdb only {only_b}"
+    a = normalized(spark_cols, spark_rows, keep)
+    b = normalized(duck_cols, duck_rows, keep)
+    if len(a) != len(b):
+        return False, f"{len(a)} vs {len(b)} rows"
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
+            return False, f"first difference: spark {x} duckdb {y}"
+    return True, f"{len(a)} rows match"
