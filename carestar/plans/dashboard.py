@@ -200,6 +200,17 @@ def region_filter(dim_hospital: DataFrame, grants: DataFrame) -> DataFrame:
         "user_name", "provider_id", "region")
 
 
+def visible_to(df: DataFrame, grants: DataFrame, user=None) -> DataFrame:
+    """Rows of ``df`` (which carries ``region``) that one user may see.
+
+    ``user`` defaults to the session's current user; unknown users see
+    nothing.  A semi-join, so rows are never repeated.
+    """
+    who = F.current_user() if user is None else F.lit(user)
+    mine = granted_regions(grants).where(F.col("user_name") == who).select("region")
+    return df.join(mine, "region", "left_semi")
+
+
 def region_filtered_volume(star: Star, grants: DataFrame) -> DataFrame:
     """The volume view as each granted user sees it.
 

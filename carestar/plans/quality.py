@@ -109,6 +109,8 @@ def constraint_audit(star: Star) -> DataFrame:
         orphans = star.fact.where(F.col(fk).isNotNull()).join(refs, fk, "left_anti")
         parts.append(_audit_row("fact_encounters", "foreign_key", fk, orphans.agg(F.count(F.lit(1)).alias("v"))))
     for table, limits in schemas.MAX_LENGTHS.items():
+        if table not in tables:
+            continue
         df = tables[table]
         counts = df.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
         parts.append(counts.unpivot([], list(limits), "column_name", "v").select(

@@ -148,6 +148,18 @@ def stored_facts_for(wh: Warehouse, candidates: DataFrame) -> DataFrame:
                             extra=("period_year",))
 
 
+def create_tables(wh: Warehouse) -> None:
+    """Create the namespaces and empty typed dimension tables if absent (idempotent).
+
+    An existing table is never replaced or emptied; the fact table starts as
+    an append table with no batches.
+    """
+    wh.create_namespaces()
+    for name, schema in (("dim_hospital", schemas.DIM_HOSPITAL), ("dim_diagnosis", schemas.DIM_DIAGNOSIS)):
+        if not wh.has("analytics", name):
+            wh.replace("analytics", name, wh.read("analytics", name, schema))
+
+
 def current_star(wh: Warehouse) -> Star:
     """The star as stored: calendar, both dimensions and every committed fact batch."""
     spark = wh.spark
@@ -229,7 +241,7 @@ def daily_refresh(wh: Warehouse, hospital_raw: DataFrame, measure_raw: DataFrame
     with the same rows resumes it.
     """
     result = RefreshResult()
-    wh.create_namespaces()
+    create_tables(wh)
     landed = land_raw_feeds(wh, hospital_raw, measure_raw)
     result.steps_done.append("land")
     if stop_after == "land":

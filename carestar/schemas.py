@@ -49,6 +49,29 @@ PAGE_RECORD_COLUMNS = [
     "MEASURE_NAME", "SCORE", "SAMPLE", "START_DATE", "END_DATE", "FOOTNOTE",
 ]
 
+# The documented wide raw table spanning both feeds.  No load writes or reads
+# it (the two feeds land separately); it is declared for completeness.
+HOSPITAL_QUALITY = T.StructType([
+    T.StructField("provider_id", T.StringType()),
+    T.StructField("hospital_name", T.StringType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("zip_code", T.StringType()),
+    T.StructField("county_name", T.StringType()),
+    T.StructField("phone_number", T.StringType()),
+    T.StructField("hospital_type", T.StringType()),
+    T.StructField("hospital_ownership", T.StringType()),
+    T.StructField("measure_id", T.StringType()),
+    T.StructField("measure_name", T.StringType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("sample", T.LongType()),
+    T.StructField("footnote", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
 DIM_HOSPITAL = T.StructType([
     T.StructField("hospital_key", T.LongType()),
     T.StructField("provider_id", T.StringType()),
@@ -112,6 +135,11 @@ FACT_COLUMNS = FACT_ENCOUNTERS.fieldNames()
 
 # Declared maximum text lengths, in characters, per table and column.
 MAX_LENGTHS = {
+    "hospital_quality": {
+        "provider_id": 10, "hospital_name": 200, "address": 200, "city": 100, "state": 2,
+        "zip_code": 10, "county_name": 100, "phone_number": 20, "hospital_type": 100,
+        "hospital_ownership": 100, "measure_id": 50, "measure_name": 300, "footnote": 500,
+    },
     "dim_hospital": {
         "provider_id": 10, "hospital_name": 200, "address": 200, "city": 100,
         "state": 2, "zip_code": 10, "county_name": 100, "region": 50,

@@ -39,14 +39,18 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df
 
 
-def clean_feed(df: DataFrame, numeric: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
+def clean_feed(df: DataFrame, numeric: tuple[str, ...] = NUMERIC_COLUMNS,
+               renames: dict[str, str] | None = None) -> DataFrame:
     """Normalize headers, NULL the sentinels and parse the numeric columns.
 
     One output row per input row.  Text is otherwise untouched: no trimming
-    and no case change.  Two headers that normalize to the same name are an
+    and no case change.  ``renames`` maps a delivered header to the name the
+    loads expect (applied before normalization), for feeds whose columns are
+    spelled differently.  Two headers that normalize to the same name are an
     error rather than a silent overwrite.
     """
-    names = [normalize_header(c) for c in df.columns]
+    renames = renames or {}
+    names = [normalize_header(renames.get(c, c)) for c in df.columns]
     dupes = sorted({n for n in names if names.count(n) > 1})
     if dupes:
         raise ValueError(f"headers collide after normalization: {dupes}")
@@ -69,14 +73,14 @@ def require_columns(df: DataFrame, required: list[str], feed: str) -> DataFrame:
     return df
 
 
-def clean_hospital_feed(raw: DataFrame) -> DataFrame:
+def clean_hospital_feed(raw: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Cleaned hospital feed, checked for the columns the dimension load reads."""
-    return require_columns(clean_feed(raw), schemas.HOSPITAL_REQUIRED, "hospital_general")
+    return require_columns(clean_feed(raw, renames=renames), schemas.HOSPITAL_REQUIRED, "hospital_general")
 
 
-def clean_measure_feed(raw: DataFrame) -> DataFrame:
+def clean_measure_feed(raw: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Cleaned measure feed, checked for the columns the fact load reads."""
-    return require_columns(clean_feed(raw), schemas.MEASURE_REQUIRED, "complications_deaths")
+    return require_columns(clean_feed(raw, renames=renames), schemas.MEASURE_REQUIRED, "complications_deaths")
 
 
 def read_measure_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,3 +129,20 @@ def test_region_filter(spark):
         "user_name string, region string")
     got = sorted(tuple(r) for r in region_filter(s.dim_hospital, grants).collect())
     assert got == [("coast", "2", "South"), ("coast ", "3", "West"), ("ne", "1", "Northeast")]
+
+
+def test_visible_to_one_user(spark):
+    from carestar.plans.dashboard import visible_to
+    s = star(spark, [hospital("1", "A", "NY"), hospital("2", "B", "TX")], [])
+    # Made-up grants for the test.
+    grants = spark.createDataFrame([("ne", "Northeast"), ("ne", "Northeast")], "user_name string, region string")
+    assert [r["provider_id"] for r in visible_to(s.dim_hospital, grants, "ne").collect()] == ["1"]
+    assert visible_to(s.dim_hospital, grants, "guest").count() == 0
+
+
+def test_rename_map(spark):
+    from carestar.sources.feeds import clean_hospital_feed
+    from feeds import hospital_feed
+    raw = hospital_feed(spark, [hospital("1", "A")]).withColumnRenamed("zip_code", "postal")
+    cleaned = clean_hospital_feed(raw, renames={"postal": "zip_code"})
+    assert "ZIP_CODE" in cleaned.columns
