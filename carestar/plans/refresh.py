@@ -28,6 +28,7 @@ from carestar.plans.kpis import VIEWS
 from carestar.plans.model import Star, build_dim_date
 from carestar.plans.quality import GateThresholds
 from carestar.plans.warehouse import Warehouse
+from carestar.functions.calendar import parse_mdy
 from carestar.sources.feeds import clean_hospital_feed, clean_measure_feed
 
 STEPS = ("land", "dim_hospital", "dim_diagnosis", "facts", "views", "gate")
@@ -113,7 +114,7 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
         return result
 
     candidates = loads.fact_candidates(m_runs, dim_h, dim_d)
-    stored_f = stored_facts_for(wh, candidates)
+    stored_f = stored_facts_for(wh, m_runs)
     new = loads.guard_new_facts(candidates, stored_f, null_safe=null_safe, single_run=as_of is not None)
     keyed = loads.with_fact_keys(new, wh.max_key("analytics", "fact_encounters", "encounter_key"))
     appended = wh.append("analytics", "fact_encounters", fact_partitions(loads.fact_rows(keyed)),
@@ -132,15 +133,16 @@ def fact_partitions(facts: DataFrame) -> DataFrame:
     return facts.withColumn("period_year", F.year("period_start"))
 
 
-def stored_facts_for(wh: Warehouse, candidates: DataFrame) -> DataFrame:
-    """Stored facts that can share a guard key with ``candidates``.
+def stored_facts_for(wh: Warehouse, measure_runs: DataFrame) -> DataFrame:
+    """Stored facts that can share a guard key with a batch of measure rows.
 
     A key includes the period start, so only the partitions of the batch's
     period years (and undated facts) can match; the rest of the history is
-    never read.  The distinct years of a batch are a handful of values.
+    never read.  The years come from the batch's start dates: a handful of
+    values, found with one narrow aggregate.
     """
-    years = [r[0] for r in candidates.select(F.year("period_start").alias("y")).distinct().collect()
-             if r[0] is not None]
+    start_year = F.year(parse_mdy(F.col("START_DATE")))
+    years = [r[0] for r in measure_runs.select(start_year.alias("y")).distinct().collect() if r[0] is not None]
     scope = F.col("period_year").isNull()
     if years:
         scope = scope | F.col("period_year").isin(*years)

@@ -179,10 +179,13 @@ def unmatched_measure_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ incremental
 
 def _incremental(spark: SparkSession, folder: str, null_safe: bool) -> Warehouse:
+    """Land both feeds, then load every fetch day; the loads read the landed tables."""
     h, m = _feeds(spark, folder)
     wh = Warehouse(spark, new_run_folder(spark, "incremental"))
-    wh.create_namespaces()
-    refresh.load_dimensions_and_facts(wh, _clean_hospitals(h), _clean_measures(m), null_safe=null_safe)
+    refresh.create_tables(wh)
+    landed = refresh.land_raw_feeds(wh, h, m)
+    refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"],
+                                      null_safe=null_safe)
     return wh
 
 
@@ -222,8 +225,10 @@ def transform_star(spark: SparkSession, folder: str) -> DataFrame:
     """One snapshot run of hospital upsert, measure insert and guarded fact append."""
     h, m = _feeds(spark, folder)
     wh = Warehouse(spark, new_run_folder(spark, "transform"))
-    wh.create_namespaces()
-    result = refresh.load_dimensions_and_facts(wh, _clean_hospitals(h), _clean_measures(m), as_of=loads.AS_OF)
+    refresh.create_tables(wh)
+    landed = refresh.land_raw_feeds(wh, h, m)
+    result = refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"],
+                                               as_of=loads.AS_OF)
     rows = [(step, int(result.step_rows[step])) for step in ("dim_hospital", "dim_diagnosis", "fact_encounters")]
     return spark.createDataFrame(rows, "step string, rows_affected long")
 

@@ -27,9 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from carestar import schemas
 from carestar.plans import loads
 from carestar.plans.model import build_dim_date
-from carestar.plans.refresh import load_dimensions_and_facts
+from carestar.plans.refresh import land_raw_feeds, load_dimensions_and_facts
 from carestar.plans.warehouse import Warehouse, empty_frame, exists, list_children
-from carestar.sources.feeds import clean_hospital_feed, clean_measure_feed
+from carestar.sources.feeds import clean_hospital_feed
 
 FEEDS = {
     "hospital_general": schemas.HOSPITAL_FEED_SCHEMA,
@@ -124,15 +124,18 @@ class DatedLoader:
             return
 
         label = f"upto-{upto.isoformat()}"
-        hospitals = clean_hospital_feed(self.staged("hospital_general", done, upto))
+        staged_h = self.staged("hospital_general", done, upto)
         if "complications_deaths" in self.feeds:
-            measures = clean_measure_feed(self.staged("complications_deaths", done, upto))
+            # Land the range once (cleaned), as the daily refresh does; the
+            # loads then read the landed tables instead of re-cleaning.
+            landed = land_raw_feeds(self.wh, staged_h, self.staged("complications_deaths", done, upto))
+            hospitals, measures = landed["hospital_general"], landed["complications_deaths"]
             stored_h = self.wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
             result = load_dimensions_and_facts(self.wh, hospitals, measures, batch_label=label)
             self._append_volume(stored_h, hospitals, result.appended, label)
         else:
             stored = self.wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
-            load = loads.upsert_hospitals(stored, loads.tag_runs(hospitals))
+            load = loads.upsert_hospitals(stored, loads.tag_runs(clean_hospital_feed(staged_h)))
             self.wh.replace("analytics", "dim_hospital", load.dimension)
         self.wh.append("ops", "stream_progress",
                        self.spark.createDataFrame([(upto,)], PROGRESS), label)
