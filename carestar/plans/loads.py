@@ -30,6 +30,7 @@ from carestar.functions.classify import category_of, is_cauti, region_of
 from carestar.functions.cleaning import parse_number
 from carestar.operators.dedup import first_per_key
 from carestar.operators.keys import max_key, with_unique_keys
+from carestar.plans.warehouse import empty_frame
 
 AS_OF = "2025-06-30 00:00:00"
 
@@ -65,8 +66,7 @@ def empty(spark: SparkSession, schema) -> DataFrame:
     Joins and unions with it are then pruned from the plan, so a first load
     costs no more than a plain build.
     """
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return spark.range(1).select(*cols).where(F.lit(False))
+    return empty_frame(spark, schema)
 
 
 # ---------------------------------------------------------------- hospitals

@@ -75,11 +75,13 @@ def _per_run(df: DataFrame, ts: str, out: str) -> DataFrame:
 def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_clean: DataFrame,
                               as_of: str | None = None, null_safe: bool = True,
                               stop_after: str | None = None, result: RefreshResult | None = None,
-                              batch_label: str = "batch") -> RefreshResult:
+                              batch_label: str = "batch", count_steps: bool = False) -> RefreshResult:
     """Upsert hospitals, insert measures, then append guarded facts.
 
     With ``as_of`` all rows form one snapshot run at that time; otherwise
-    each fetch day is a run.  Per-run counts are written to ``ops`` tables.
+    each fetch day is a run.  Per-run counts are written to ``ops`` tables;
+    with ``count_steps`` the rows affected per step are also counted (ids
+    inserted or matched, ids inserted, facts appended).
     """
     result = result or RefreshResult()
     spark = wh.spark
@@ -99,7 +101,8 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     wh.append("ops", "hospital_runs", h_counts, batch_label)
     dim_h = wh.replace("analytics", "dim_hospital", h_load.dimension)
     result.steps_done.append("dim_hospital")
-    result.step_rows["dim_hospital"] = src.select("provider_id").distinct().count()
+    if count_steps:
+        result.step_rows["dim_hospital"] = src.select("provider_id").distinct().count()
     if stop_after == "dim_hospital":
         return result
 
@@ -109,7 +112,8 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     wh.append("ops", "measure_runs", d_counts, batch_label)
     dim_d = wh.replace("analytics", "dim_diagnosis", d_load.dimension)
     result.steps_done.append("dim_diagnosis")
-    result.step_rows["dim_diagnosis"] = dim_d.count() - stored_d.count()
+    if count_steps:
+        result.step_rows["dim_diagnosis"] = dim_d.count() - stored_d.count()
     if stop_after == "dim_diagnosis":
         return result
 
@@ -124,7 +128,8 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     wh.append("ops", "fact_runs", f_counts, batch_label)
     result.steps_done.append("facts")
     result.appended = appended
-    result.step_rows["fact_encounters"] = appended.count()
+    if count_steps:
+        result.step_rows["fact_encounters"] = appended.count()
     return result
 
 
@@ -194,9 +199,9 @@ def run_report(wh: Warehouse, landed_h: DataFrame, landed_m: DataFrame,
     h_rows = _per_run(landed_h, "FETCHED_AT", "hospital_rows")
     m_rows = _per_run(landed_m, "FETCHED_AT", "measure_rows")
     def logged(name: str, sums: list[str], maxes: list[str]) -> DataFrame | None:
-        if not wh._batches("ops", name):
+        if not wh.batches("ops", name):
             return None
-        df = wh.spark.read.parquet(*wh._batches("ops", name))
+        df = wh.spark.read.parquet(*wh.batches("ops", name))
         # A re-run after an interruption logs 0 new rows and the same updates.
         return df.groupBy("run_date").agg(*[F.sum(c).alias(c) for c in sums],
                                           *[F.max(c).alias(c) for c in maxes])

@@ -130,7 +130,8 @@ class Warehouse:
 
     # -------------------------------------------------------------- appends
 
-    def _batches(self, namespace: str, table: str) -> list[str]:
+    def batches(self, namespace: str, table: str) -> list[str]:
+        """Committed batch folders of an append table."""
         base = self.path(namespace, table)
         return [f"{base}/{b}" for b in list_children(self.spark, base)
                 if b.startswith("batch=") and exists(self.spark, f"{base}/{b}/_SUCCESS")]
@@ -143,7 +144,7 @@ class Warehouse:
         column prunes whole folders before any file is read.  ``extra`` keeps
         partition columns in the result.
         """
-        batches = self._batches(namespace, table)
+        batches = self.batches(namespace, table)
         cols = list(schema.fieldNames()) + list(extra)
         if not batches:
             out = empty_frame(self.spark, schema)
@@ -185,13 +186,13 @@ class Warehouse:
         (an interrupted run) is scanned on its own.
         """
         marks_dir = self.path("ops", "key_marks")
-        marks = self._batches("ops", "key_marks")
+        marks = self.batches("ops", "key_marks")
         best = 0
         if marks:
             df = self.spark.read.option("basePath", marks_dir).parquet(*marks).where(F.col("table_name") == table)
             best = int(df.agg(F.max("max_key")).first()[0] or 0)
         last_mark = max((self._commit_time(m) for m in marks), default=-1)
-        late = [b for b in self._batches(namespace, table) if self._commit_time(b) > last_mark]
+        late = [b for b in self.batches(namespace, table) if self._commit_time(b) > last_mark]
         if late:
             v = self.spark.read.option("basePath", self.path(namespace, table)).parquet(*late).agg(F.max(key)).first()[0]
             best = max(best, int(v or 0))

@@ -228,7 +228,7 @@ def transform_star(spark: SparkSession, folder: str) -> DataFrame:
     refresh.create_tables(wh)
     landed = refresh.land_raw_feeds(wh, h, m)
     result = refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"],
-                                               as_of=loads.AS_OF)
+                                               as_of=loads.AS_OF, count_steps=True)
     rows = [(step, int(result.step_rows[step])) for step in ("dim_hospital", "dim_diagnosis", "fact_encounters")]
     return spark.createDataFrame(rows, "step string, rows_affected long")
 

@@ -146,6 +146,6 @@ def test_rerun_adds_nothing(spark, small):
     load_dimensions_and_facts(wh, clean_hospital_feed(h), clean_measure_feed(m))
     n = len(facts(wh))
     dims = sorted(tuple(r) for r in wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL).collect())
-    again = load_dimensions_and_facts(wh, clean_hospital_feed(h), clean_measure_feed(m))
+    again = load_dimensions_and_facts(wh, clean_hospital_feed(h), clean_measure_feed(m), count_steps=True)
     assert again.step_rows["fact_encounters"] == 0 and len(facts(wh)) == n
     assert sorted(tuple(r) for r in wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL).collect()) == dims

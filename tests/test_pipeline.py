@@ -65,9 +65,9 @@ def test_transform_run_twice(spark, small):
     wh = Warehouse(spark, new_run_folder(spark, "test-transform"))
     wh.create_namespaces()
     hc, mc = clean_hospital_feed(h), clean_measure_feed(m)
-    first = refresh.load_dimensions_and_facts(wh, hc, mc, as_of=loads.AS_OF).step_rows
+    first = refresh.load_dimensions_and_facts(wh, hc, mc, as_of=loads.AS_OF, count_steps=True).step_rows
     before = tables(wh)
-    second = refresh.load_dimensions_and_facts(wh, hc, mc, as_of=loads.AS_OF).step_rows
+    second = refresh.load_dimensions_and_facts(wh, hc, mc, as_of=loads.AS_OF, count_steps=True).step_rows
     ids = hc.where("PROVIDER_ID IS NOT NULL").select("PROVIDER_ID").distinct().count()
     assert first["dim_hospital"] == ids and first["fact_encounters"] > 0
     assert (second["dim_hospital"], second["dim_diagnosis"], second["fact_encounters"]) == (ids, 0, 0)
