@@ -1,7 +1,7 @@
 """The daily refresh and the incremental star loads on a warehouse.
 
 A refresh takes the raw rows of one or more delivery runs (a run is a fetch
-day of either feed) and performs the reference pipeline's steps in order:
+day of either feed) and performs the pipeline's steps in order:
 land the raw feeds, upsert hospitals, insert new measures, append guarded
 facts, publish the KPI views and run the quality gate.  Each step commits a
 table before the next reads it, so a refresh stopped after any step can be
