@@ -27,3 +27,17 @@ def test_category_filter_reaches_the_dimension_scan(spark, small):
     p = plan(queries.vw_readmission_rate(spark, small))
     assert "EqualTo(category,Readmission)" in p
     assert "ReadSchema: struct<diagnosis_key:bigint,category:string>" in p
+
+
+def test_fact_guard_reads_only_the_batch_years(spark, small):
+    from carestar.plans import refresh
+    from carestar.plans.warehouse import Warehouse, new_run_folder
+    h = spark.read.parquet(f"{small}/hospital_general.parquet")
+    m = spark.read.parquet(f"{small}/complications_deaths.parquet")
+    wh = Warehouse(spark, new_run_folder(spark, "test-prune"))
+    refresh.create_tables(wh)
+    landed = refresh.land_raw_feeds(wh, h, m)
+    refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"])
+    batch = landed["complications_deaths"].where("START_DATE LIKE '%/2020'")
+    p = plan(refresh.stored_facts_for(wh, batch))
+    assert "PartitionFilters: [(isnull(period_year" in p and "2020" in p
