@@ -85,3 +85,16 @@ def test_region_stamp_is_as_of_the_fact_date(spark):
     loader.apply(end_of_input=True)
     got = {(r["region"], r["month"]): r["total_encounters"] for r in loader.volume_monthly().collect()}
     assert got == {("Northeast", 1): 5, ("South", 2): 7}
+
+
+def test_page_stream_quarantine_equals_batch(spark, medium):
+    from carestar.sources.pages import page_records, parse_pages, quarantined_pages
+    pages = spark.read.parquet(f"{medium}/feed_pages.parquet")
+    root = new_run_folder(spark, "test-pages")
+    for part in halves(pages):
+        land(pages, f"{root}/in", part)
+        landing.run_to_end(landing.start_page_ingest(
+            spark, f"{root}/in", f"{root}/records", f"{root}/quarantine", f"{root}/ckpt", 1))
+    parsed = parse_pages(pages)
+    assert rows(spark.read.parquet(f"{root}/quarantine")) == rows(quarantined_pages(parsed))
+    assert rows(spark.read.parquet(f"{root}/records")) == rows(page_records(parsed))
