@@ -48,37 +48,32 @@ def _means(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
 def train(texts: list[str], labels: list[int], epochs: int = 40, rate: float = 0.5, seed: int = 7) -> ToxicityModel:
     """Train vectors and softmax layer by gradient steps on each text's most toxic passage."""
     rng = np.random.default_rng(seed)
-    grams, passages, owner, count = [], [], [], 0
+    grams, sizes, owner = [], [], []  # n-grams passage by passage; how many each has; its text
     for k, text in enumerate(texts):
         for piece in pieces(text):
-            g, words, n = ngrams(piece, LENGTHS)
-            if len(g):
-                here = words // PASSAGE_WORDS
-                grams.append(g)
-                passages.append((here + count).astype(np.int32))
-                owner.append(np.full(int(here.max()) + 1, k, np.int32))
-                count += int(here.max()) + 1
+            found, words, _ = ngrams(piece, LENGTHS)
+            if len(found):
+                passage = words // PASSAGE_WORDS
+                grams.append(found[np.argsort(passage, kind="stable")])
+                size = np.bincount(passage)
+                sizes.append(size[size > 0])
+                owner.append(np.full(len(sizes[-1]), k))
     vectors = (rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))).astype(np.float32)
     layer = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     if not grams or len(set(labels)) < 2:
         share = float(np.mean(labels)) if labels else 0.0
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    grams, passages, owner = np.concatenate(grams), np.concatenate(passages), np.concatenate(owner)
-    order = np.argsort(passages, kind="stable")
-    grams, passages = grams[order], passages[order]
-    size = np.bincount(passages, minlength=count)
+    grams, size, owner = np.concatenate(grams), np.concatenate(sizes), np.concatenate(owner)
     first = np.r_[0, np.cumsum(size)]
     wanted = np.eye(2, dtype=np.float32)[np.array(labels)]
     seen = np.full(BUCKETS, 1e-6, np.float32)  # squared gradients so far, for steps that shrink with use
     seen_layer = np.full(DIMENSIONS, 1e-6, np.float32)
     for _ in range(epochs):
         toxic = vectors @ (layer[:, 1] - layer[:, 0])
-        mean = np.bincount(passages, toxic[grams], minlength=count) / np.maximum(size, 1)
-        mean[size == 0] = -np.inf
+        mean = np.add.reduceat(toxic[grams], first[:-1]) / size
         ranked = np.lexsort((mean, owner))
         top = ranked[np.r_[owner[ranked][1:] != owner[ranked][:-1], True]]  # the most toxic passage of each text
-        top = top[size[top] > 0]
         at = np.concatenate([np.arange(first[p], first[p + 1]) for p in top])
         row = np.repeat(np.arange(len(top)), size[top])
         bag = np.stack([np.bincount(row, vectors[grams[at], d], minlength=len(top)) for d in range(DIMENSIONS)], 1) / size[top][:, None]
