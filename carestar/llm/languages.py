@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.subwords import BUCKETS, ngrams, pieces
-from carestar.llm.tables import text_or_empty
+from carestar.llm.tables import text_or_empty, texts_of_sample
 
 LENGTHS = (2, 3)
 TRAINING_ROWS = 3000
@@ -119,9 +119,9 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on at most ``rows`` texts with a known language, the ones whose ids hash lowest."""
-    known = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text_or_empty(text_col).alias("text"))
-    found = known.orderBy(F.xxhash64("id"), "text").limit(rows).collect()
-    return train([r["text"] for r in found], [r["lang"] for r in found])
+    known = docs.where(F.col(lang_col).isNotNull()).select(id_col, F.col(lang_col).alias("label"))
+    found = texts_of_sample(docs, known, rows, id_col, text_col)
+    return train([r["text"] for r in found], [r["label"] for r in found])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

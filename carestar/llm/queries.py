@@ -86,7 +86,7 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Toxicity learned from the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~held_out(5, 0)).select("doc_id", "toxic")
-    return fit_toxicity(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

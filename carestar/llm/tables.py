@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from carestar.plans.warehouse import new_run_folder
@@ -23,3 +23,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def text_or_empty(name: str) -> Column:
     """A text column with NULL read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def texts_of_sample(docs: DataFrame, known: DataFrame, rows: int, id_col: str, text_col: str) -> list[Row]:
+    """``text`` and ``label`` of at most ``rows`` documents, the ones whose ids hash lowest.
+
+    ``known`` has the id column and ``label``.  The sample is drawn from it
+    before any text is read, so only the texts of the sample reach the driver.
+    """
+    chosen = known.orderBy(F.xxhash64(id_col), "label").limit(rows)
+    texts = docs.select(F.col(id_col), text_or_empty(text_col).alias("text"))
+    # The broadcast side has at most ``rows`` ids.
+    return texts.join(F.broadcast(chosen), id_col).limit(rows).orderBy(F.xxhash64(id_col), "text").select("text", "label").collect()

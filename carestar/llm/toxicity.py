@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.subwords import BUCKETS, ngrams, pieces
-from carestar.llm.tables import text_or_empty
+from carestar.llm.tables import text_or_empty, texts_of_sample
 
 LENGTHS = (3, 5)
 PASSAGE_WORDS = 3
@@ -92,16 +92,16 @@ def train(texts: list[str], labels: list[int], epochs: int = 40, rate: float = 0
     return ToxicityModel((vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Train on at most ``rows`` labelled texts, the ones whose ids hash lowest.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """Train on at most ``rows`` labelled documents, the ones whose ids hash lowest.
 
-    Rows without a label are left out; NULL texts are empty.  Without both
-    labels the model gives every text the share of toxic ones.
+    Labels that are NULL or without a document are left out; NULL texts are
+    empty.  Without both labels the model gives every text the share of toxic
+    ones.
     """
-    some = labelled.where(F.col(label_col).isNotNull()).select(
-        text_or_empty(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("order"))
-    found = some.orderBy("order", "text").limit(rows).collect()
+    known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
+    found = texts_of_sample(docs, known, rows, id_col, text_col)
     return train([r["text"] for r in found], [r["label"] for r in found])
 
 
