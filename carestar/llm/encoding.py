@@ -20,7 +20,7 @@ from struct import pack
 LETTERS_APART = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Letters that are one character in composed form and have a lower case of their own.
 LETTERS = "A-Za-zÀ-ÖØ-öø-įĴ-ķĹ-ňŊ-ž"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
 
 

@@ -33,6 +33,7 @@ WORDS_PER_SHINGLE = 5
 SKETCHES, SHINGLES_PER_SKETCH = 16, 4  # at similarity 0.8, 2 pairs in 10,000 share no sketch
 FINE_SKETCHES, SHINGLES_PER_FINE_SKETCH = 64, 8  # the same for large buckets: fewer chance meetings
 SMALL_BUCKET = 16
+ROWS_AT_ONCE = 500
 HUBS = 4
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 HALF = np.uint64(32)
@@ -123,7 +124,7 @@ def _hashed_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _by_text(rows: DataFrame, column: str, schema: str, what: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Replace the word hashes in ``words`` by what a function makes of the text's shingles."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             words = batch.column("words")
             flat = words.flatten().to_numpy()
             ends = np.r_[0, np.cumsum(words.value_lengths().to_numpy())]
