@@ -196,3 +196,12 @@ def volume_mom(star: Star) -> DataFrame:
         )
         .orderBy(F.col("region").asc_nulls_last(), "year", "month")
     )
+
+
+def fiscal_quarter_volume(star: Star) -> DataFrame:
+    """Encounter volume and mean score per region, fiscal year and fiscal quarter."""
+    return (
+        star.facts_with(hospital=True, date=True)
+        .groupBy("region", "fiscal_year", "fiscal_quarter")
+        .agg(F.sum("encounter_volume").alias("total_encounters"), F.avg("score").alias("avg_quality_score"))
+    )

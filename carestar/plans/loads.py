@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar import schemas
@@ -42,7 +42,6 @@ HOSPITAL_ORDER = [
 ]
 # Attributes a type-1 update overwrites; the rest are set only on insert.
 HOSPITAL_UPDATED = ["hospital_name", "state", "region", "hospital_type", "hospital_ownership"]
-HOSPITAL_INSERT_ONLY = ["address", "city", "zip_code", "county_name"]
 
 
 def ts_literal(value: str) -> Column:
@@ -89,6 +88,21 @@ def hospital_sources(runs: DataFrame) -> DataFrame:
     return first_per_key(src, ["provider_id", "run_ts"], HOSPITAL_ORDER)
 
 
+def hospital_changes(runs: DataFrame) -> DataFrame:
+    """Every updated attribute that a later run changed: ``provider_id``, ``changed_on``, ``attribute``, old and new value.
+
+    NULL is a value like others; an id's first run changes nothing.
+    """
+    w = Window.partitionBy("provider_id").orderBy("run_ts")
+    values = F.struct(*HOSPITAL_UPDATED)
+    steps = (hospital_sources(runs).select("provider_id", "run_ts", values.alias("new"), F.lag(values).over(w).alias("old"))
+             .where("old is not null"))
+    pairs = F.array(*(F.struct(F.lit(c).alias("attribute"), F.col(f"old.{c}").alias("old_value"),
+                               F.col(f"new.{c}").alias("new_value")) for c in HOSPITAL_UPDATED))
+    return (steps.select("provider_id", F.to_date("run_ts").alias("changed_on"), F.inline(pairs))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
 @dataclass
 class HospitalLoad:
     dimension: DataFrame          # the dimension after all runs

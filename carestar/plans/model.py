@@ -127,10 +127,10 @@ def build_star(spark: SparkSession, hospital_raw: DataFrame, measure_raw: DataFr
     return read_star(spark, folder)
 
 
-def read_star(spark: SparkSession, folder: str, keep_lineage: bool = False) -> Star:
-    """The star written by :func:`build_star` in ``folder``."""
+def read_star(spark: SparkSession, folder: str, keep_lineage: bool = False, calendar_end: date = CALENDAR_END) -> Star:
+    """The star written by :func:`build_star` in ``folder``, with a calendar up to ``calendar_end``."""
     fact = spark.read.parquet(f"{folder}/fact_encounters")
     if not keep_lineage:
         fact = fact.drop("fetched_at")
-    return Star(build_dim_date(spark), spark.read.parquet(f"{folder}/dim_hospital"),
+    return Star(build_dim_date(spark, end=calendar_end), spark.read.parquet(f"{folder}/dim_hospital"),
                 spark.read.parquet(f"{folder}/dim_diagnosis"), fact)

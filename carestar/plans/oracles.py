@@ -15,9 +15,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 STAR_PREFIX = "-- uses: star"
 
 
-def sql_text(name: str) -> str:
+def sql_text(name: str, folder: Path = SQL_DIR) -> str:
     """Full SQL for one query, with the shared star prepended when it uses it."""
-    body = (SQL_DIR / f"{name}.sql").read_text()
+    body = (folder / f"{name}.sql").read_text()
     if body.startswith(STAR_PREFIX):
         star = (SQL_DIR / "star.sql").read_text().rstrip()
         rest = body.split("\n", 1)[1]

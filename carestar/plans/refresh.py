@@ -17,6 +17,7 @@ passes one day's rows; a backfill passes the history.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from carestar import schemas
 from carestar.plans import loads
 from carestar.plans.kpis import VIEWS
-from carestar.plans.model import Star, build_dim_date
+from carestar.plans.model import CALENDAR_END, Star, build_dim_date
 from carestar.plans.quality import GateThresholds
 from carestar.plans.warehouse import Warehouse
 from carestar.functions.calendar import parse_mdy
@@ -166,11 +167,11 @@ def create_tables(wh: Warehouse) -> None:
             wh.replace("analytics", name, wh.read("analytics", name, schema))
 
 
-def current_star(wh: Warehouse) -> Star:
-    """The star as stored: calendar, both dimensions and every committed fact batch."""
+def current_star(wh: Warehouse, calendar_end: date = CALENDAR_END) -> Star:
+    """The star as stored: calendar up to ``calendar_end``, both dimensions and every committed fact batch."""
     spark = wh.spark
     return Star(
-        build_dim_date(spark),
+        build_dim_date(spark, end=calendar_end),
         wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL),
         wh.read("analytics", "dim_diagnosis", schemas.DIM_DIAGNOSIS),
         wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS),

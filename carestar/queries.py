@@ -16,7 +16,6 @@ from carestar import schemas
 from carestar.plans import approx, audits, dashboard, kpis, loads, quality, refresh
 from carestar.plans.model import (
     Star,
-    build_dim_date as _build_dim_date,
     build_star,
     read_star,
     dim_diagnosis_first_load as _dim_diagnosis_first_load,
@@ -128,11 +127,6 @@ def state_region_map(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ first loads
 
-def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar dimension, 2018-01-01 to 2026-12-31."""
-    return _build_dim_date(spark)
-
-
 def _first_load_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, DataFrame, DataFrame, DataFrame]:
     wh = Warehouse(spark, new_run_folder(spark, label))
     wh.create_namespaces()
@@ -421,3 +415,13 @@ def measure_name_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_arrivals(clean_measure_feed(spark, folder))
+
+
+def fiscal_quarter_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounter volume and mean score per region and fiscal quarter."""
+    return kpis.fiscal_quarter_volume(star_of(spark, folder))
+
+
+def hospital_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hospital attribute that a later daily delivery overwrote, with old and new value."""
+    return loads.hospital_changes(loads.tag_runs(_clean_hospitals(read_table(spark, folder, "hospital_general"))))

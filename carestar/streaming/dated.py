@@ -9,9 +9,14 @@ it has already applied, so a replayed micro-batch or a restart from the
 checkpoint neither loses nor repeats a date.
 
 Alongside the facts, monthly encounter totals per region are kept as an
-append-only log of increments: each apply adds the totals of the facts it
-appended, stamped with each hospital's region as stored right after that
-fact's date (an as-of lookup done with a window over the hospital's rows).
+append-only log of increments, one per committed batch of facts.  Each apply
+adds the totals of every batch that has none yet, also of one that an
+interrupted apply left behind, stamped with each hospital's region as stored
+right after that fact's date (an as-of lookup done with a window over the
+hospital's rows).  Regions from before the range are kept until it is done.
+
+Rows that first arrive when their fetch date is already applied go to the
+quarantine (``late_`` and the feed's name) instead of the loads.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carestar import schemas
 from carestar.plans import loads
-from carestar.plans.model import build_dim_date
+from carestar.plans.model import CALENDAR_END, build_dim_date
 from carestar.plans.refresh import land_raw_feeds, load_dimensions_and_facts
 from carestar.plans.warehouse import Warehouse, empty_frame, exists, list_children
 from carestar.sources.feeds import clean_hospital_feed
@@ -37,6 +42,7 @@ FEEDS = {
 }
 PROGRESS = T.StructType([T.StructField("applied_upto", T.DateType())])
 SEEN = T.StructType([T.StructField("feed", T.StringType()), T.StructField("day", T.DateType())])
+REGIONS = T.StructType([T.StructField("provider_id", T.StringType()), T.StructField("region", T.StringType())])
 INCREMENTS = T.StructType([
     T.StructField("region", T.StringType()),
     T.StructField("year", T.IntegerType()),
@@ -54,7 +60,8 @@ class DatedLoader:
     maintains dimensions, facts and the monthly volume increments.
     """
 
-    def __init__(self, wh: Warehouse, feeds: tuple[str, ...]):
+    def __init__(self, wh: Warehouse, feeds: tuple[str, ...], calendar_end: dt.date = CALENDAR_END):
+        self.calendar_end = calendar_end
         self.wh = wh
         self.spark = wh.spark
         self.feeds = feeds
@@ -88,7 +95,17 @@ class DatedLoader:
         return df.where(scope).select(*FEEDS[feed].fieldNames())
 
     def stage(self, feed: str, rows: DataFrame, batch_id: int) -> None:
-        """Stage a micro-batch by fetch month and log the latest day it holds."""
+        """Stage a micro-batch by fetch month and log the latest day it holds.
+
+        A replayed micro-batch has been staged before; of a new one, rows of
+        days that are already applied are late.
+        """
+        done = self.applied_upto()
+        known = self._labels("staging", feed)
+        if done is not None and f"{batch_id:012d}" not in known:
+            late = rows.where(F.to_date("fetched_at") <= F.lit(done))
+            if f"{batch_id:012d}" not in self._labels("quarantine", f"late_{feed}") and not late.isEmpty():
+                self.wh.append("quarantine", f"late_{feed}", late, f"{batch_id:012d}")
         target = f"{self.wh.path('staging', feed)}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows.withColumn("fetch_month", F.trunc(F.to_date("fetched_at"), "month")).write.mode("errorifexists") \
             .partitionBy("fetch_month").parquet(target)
@@ -97,6 +114,10 @@ class DatedLoader:
             seen = self.spark.createDataFrame([(feed, latest)], SEEN)
             self.wh.append("ops", "stream_seen", seen, f"{batch_id:012d}")
 
+    def _labels(self, namespace: str, table: str) -> set[str]:
+        """Labels of the committed batches of a table."""
+        return {b.rsplit("/", 1)[1].removeprefix("batch=").rsplit("-", 1)[0] for b in self.wh.batches(namespace, table)}
+
     # ------------------------------------------------------------ progress
 
     def applied_upto(self) -> dt.date | None:
@@ -130,9 +151,9 @@ class DatedLoader:
             # loads then read the landed tables instead of re-cleaning.
             landed = land_raw_feeds(self.wh, staged_h, self.staged("complications_deaths", done, upto))
             hospitals, measures = landed["hospital_general"], landed["complications_deaths"]
-            stored_h = self.wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
-            result = load_dimensions_and_facts(self.wh, hospitals, measures, batch_label=label)
-            self._append_volume(stored_h, hospitals, result.appended, label)
+            before = self._regions_before(done)
+            load_dimensions_and_facts(self.wh, hospitals, measures, batch_label=label)
+            self._add_missing_volume(before, hospitals)
         else:
             stored = self.wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
             load = loads.upsert_hospitals(stored, loads.tag_runs(clean_hospital_feed(staged_h)))
@@ -140,12 +161,27 @@ class DatedLoader:
         self.wh.append("ops", "stream_progress",
                        self.spark.createDataFrame([(upto,)], PROGRESS), label)
 
-    def _append_volume(self, stored_h: DataFrame, hospitals: DataFrame, appended: DataFrame | None,
-                       label: str) -> None:
-        """Add the monthly totals of newly appended facts, by as-of region."""
-        if appended is None:
-            return
-        calendar = build_dim_date(self.spark).select("date_key", "year", "month")
+    def _regions_before(self, done: dt.date | None) -> DataFrame:
+        """Each hospital's region as stored when the range after ``done`` was begun, also after a restart."""
+        label = f"after-{done.isoformat() if done else 'start'}"
+        if label not in self._labels("ops", "regions_before"):
+            stored = self.wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
+            self.wh.append("ops", "regions_before", stored.select("provider_id", "region"), label)
+        first = next(b for b in self.wh.batches("ops", "regions_before") if f"/batch={label}-" in b)
+        return self.spark.read.schema(REGIONS).parquet(first)
+
+    def _add_missing_volume(self, before: DataFrame, hospitals: DataFrame) -> None:
+        """Add the totals of every committed batch of facts that has none yet."""
+        counted = self._labels("ops", "volume_increments")
+        for path in self.wh.batches("analytics", "fact_encounters"):
+            name = path.rsplit("/", 1)[1].removeprefix("batch=")
+            if name not in counted:
+                facts = self.spark.read.schema(schemas.FACT_ENCOUNTERS).parquet(path)
+                self._append_volume(before, hospitals, facts, name)
+
+    def _append_volume(self, stored_h: DataFrame, hospitals: DataFrame, appended: DataFrame, label: str) -> None:
+        """Add the monthly totals of a batch of facts, by as-of region."""
+        calendar = build_dim_date(self.spark, end=self.calendar_end).select("date_key", "year", "month")
         per_run = (
             appended.join(calendar, "date_key")
             .groupBy("provider_id", F.col("loaded_at").alias("run_ts"), "year", "month")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
@@ -98,3 +99,31 @@ def test_page_stream_quarantine_equals_batch(spark, medium):
     parsed = parse_pages(pages)
     assert rows(spark.read.parquet(f"{root}/quarantine")) == rows(quarantined_pages(parsed))
     assert rows(spark.read.parquet(f"{root}/records")) == rows(page_records(parsed))
+
+
+def test_volume_survives_a_stop_after_the_facts(spark, monkeypatch):
+    day2 = DAY1 + dt.timedelta(days=1)
+    root = new_run_folder(spark, "test-stop")
+    loader = dated.DatedLoader(Warehouse(spark, f"{root}/wh"), ("hospital_general", "complications_deaths"))
+    h = hospital_feed(spark, [hospital("1", "A", "NY"), hospital("1", "A", "TX", fetched_at=day2)])
+    m = measure_feed(spark, [measure("1", "X", "Other", 1, "01/01/2020", sample="5"),
+                             measure("1", "X", "Other", 1, "02/01/2020", sample="7", fetched_at=day2)])
+    loader.stage("hospital_general", h, 0)
+    loader.stage("complications_deaths", m, 0)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loader, "_append_volume", stop)
+        with pytest.raises(RuntimeError):
+            loader.apply(end_of_input=True)
+    loader.apply(end_of_input=True)
+    got = {(r["region"], r["month"]): (r["total_encounters"], r["facts"]) for r in loader.volume_monthly().collect()}
+    assert got == {("Northeast", 1): (5, 1), ("South", 2): (7, 1)}
+
+    # A new batch with a day that is already applied is late; the replayed first batch is not.
+    loader.stage("hospital_general", h, 0)
+    loader.stage("hospital_general", hospital_feed(spark, [hospital("2", "B")]), 1)
+    late = loader.wh.read_appended("quarantine", "late_hospital_general", schemas.HOSPITAL_FEED_SCHEMA)
+    assert [r["provider_id"] for r in late.collect()] == ["2"]
