@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.functions.rounding import round_half_up
 from carestar.operators.trends import month_index, spread_to_following_months, top_and_bottom
-from carestar.plans.kpis import _scorecard_columns, scorecard_base, vw_encounter_volume
+from carestar.plans.kpis import scorecard_base, vw_encounter_volume
 from carestar.plans.model import Star
 
 
@@ -168,12 +169,10 @@ def volume_drilldown(star: Star) -> DataFrame:
 
 def scorecard_points(star: Star) -> DataFrame:
     """Every hospital's mean stay against mean readmission, with score and volume."""
-    base = scorecard_base(star)
-    scored = _scorecard_columns(base).select("provider_id", "composite_score")
-    return base.join(scored, "provider_id").select(
+    return scorecard_base(star).select(
         "provider_id", "hospital_name", "state", "region",
         F.col("mean_los").alias("avg_los"), F.col("mean_readmission").alias("avg_readmission"),
-        "composite_score", "total_encounters",
+        round_half_up(F.col("mean_score"), 2).alias("composite_score"), "total_encounters",
     )
 
 

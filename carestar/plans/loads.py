@@ -115,8 +115,8 @@ def upsert_hospitals(stored: DataFrame, runs: DataFrame, key_offset: int | None
 
     Matched ids take name, state, region, type and ownership from their last
     run and ``updated_at`` becomes that run's time; key, address, city, ZIP,
-    county, ``is_active`` and ``created_at`` never change.  New ids insert
-    with a new key.  Ids absent from the batch are untouched.
+    county, ``is_active`` and ``created_at`` never change.  A run older than
+    the stored ``updated_at`` changes nothing.  New ids insert with a new key.  Ids absent from the batch are untouched.
     """
     source = hospital_sources(runs)
     attrs = F.struct(*HOSPITAL_ORDER)
@@ -130,7 +130,7 @@ def upsert_hospitals(stored: DataFrame, runs: DataFrame, key_offset: int | None
         key_offset = max_key(stored, "hospital_key")
 
     matched = stored.alias("t").join(per_id.alias("s"), "provider_id", "left")
-    present = F.col("s.last_ts").isNotNull()
+    present = F.coalesce(F.col("s.last_ts") >= F.col("t.updated_at"), F.col("s.last_ts").isNotNull())
     kept = matched.select(
         "t.hospital_key", "provider_id",
         *[F.when(present, F.col(f"s.last.{c}")).otherwise(F.col(f"t.{c}")).alias(c)

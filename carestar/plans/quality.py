@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from carestar import schemas
 from carestar.plans.model import Star
+from carestar.plans.warehouse import Warehouse
 
 GATE_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -27,7 +28,11 @@ GATE_SCHEMA = T.StructType([
 
 
 class QualityGateError(AssertionError):
-    """A data-quality check failed."""
+    """A data-quality check failed; ``results`` has all checks as (name, observed, op, threshold, passed)."""
+
+    def __init__(self, message: str, results: list[tuple]):
+        super().__init__(message)
+        self.results = results
 
 
 @dataclass
@@ -62,15 +67,21 @@ def evaluate_gate(counts: dict[str, int], t: GateThresholds = GateThresholds())
 
 
 def quality_gate(spark: SparkSession, star: Star, thresholds: GateThresholds = GateThresholds(),
-                 raise_on_failure: bool = True) -> DataFrame:
-    """Run the gate: report all four checks, then raise naming the first failure."""
+                 raise_on_failure: bool = True, keep_in: Warehouse | None = None) -> DataFrame:
+    """Run the gate: report all four checks, then raise naming the first failure.
+
+    With ``keep_in`` the report is stored there, in ``ops/gate_reports``,
+    before a failure is raised; the error carries it too.
+    """
     row = gate_counts(star.dim_hospital, star.dim_diagnosis, star.fact)
     results = evaluate_gate(row, thresholds)
     report = spark.createDataFrame(results, GATE_SCHEMA)
+    if keep_in is not None:
+        report = keep_in.append("ops", "gate_reports", report.coalesce(1), "gate")
     failed = [r for r in results if not r[4]]
     if failed and raise_on_failure:
         name, observed = failed[0][0], failed[0][1]
-        raise QualityGateError(f"data-quality check failed: {name} - got {observed}")
+        raise QualityGateError(f"data-quality check failed: {name} - got {observed}", results)
     return report
 
 

@@ -27,7 +27,7 @@ from carestar import schemas
 from carestar.plans import loads
 from carestar.plans.kpis import VIEWS
 from carestar.plans.model import CALENDAR_END, Star, build_dim_date
-from carestar.plans.quality import GateThresholds
+from carestar.plans.quality import GateThresholds, quality_gate
 from carestar.plans.warehouse import Warehouse
 from carestar.functions.calendar import parse_mdy
 from carestar.sources.feeds import clean_hospital_feed, clean_measure_feed
@@ -80,9 +80,8 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     """Upsert hospitals, insert measures, then append guarded facts.
 
     With ``as_of`` all rows form one snapshot run at that time; otherwise
-    each fetch day is a run.  Per-run counts are written to ``ops`` tables;
-    with ``count_steps`` the rows affected per step are also counted (ids
-    inserted or matched, ids inserted, facts appended).
+    each fetch day is a run.  With ``count_steps`` the rows affected per step
+    are counted (ids inserted or matched, ids inserted, facts appended).
     """
     result = result or RefreshResult()
     h_runs = loads.tag_runs(hospital_clean, as_of)
@@ -90,26 +89,15 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
 
     stored_h = wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
     h_load = loads.upsert_hospitals(stored_h, h_runs)
-    # Counts per run, from the stored version this step started from.
-    src = h_load.source
-    inserted = h_load.first_seen.groupBy(F.to_date("first_ts").alias("run_date")).agg(
-        F.count(F.lit(1)).alias("hospitals_inserted"))
-    seen_before = src.join(h_load.first_seen, "provider_id", "left").where(
-        F.col("first_ts").isNull() | (F.col("run_ts") > F.col("first_ts")))
-    updated = _per_run(seen_before, "run_ts", "hospitals_updated")
-    h_counts = inserted.join(updated, "run_date", "full")
-    wh.append("ops", "hospital_runs", h_counts, batch_label)
     dim_h = wh.replace("analytics", "dim_hospital", h_load.dimension)
     result.steps_done.append("dim_hospital")
     if count_steps:
-        result.step_rows["dim_hospital"] = src.select("provider_id").distinct().count()
+        result.step_rows["dim_hospital"] = h_load.source.select("provider_id").distinct().count()
     if stop_after == "dim_hospital":
         return result
 
     stored_d = wh.read("analytics", "dim_diagnosis", schemas.DIM_DIAGNOSIS)
     d_load = loads.insert_measures(stored_d, m_runs)
-    d_counts = _per_run(d_load.inserted, "created_at", "measures_inserted")
-    wh.append("ops", "measure_runs", d_counts, batch_label)
     dim_d = wh.replace("analytics", "dim_diagnosis", d_load.dimension)
     result.steps_done.append("dim_diagnosis")
     if count_steps:
@@ -124,8 +112,6 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     appended = wh.append("analytics", "fact_encounters", fact_partitions(loads.fact_rows(keyed)),
                          batch_label, partition_by=("period_year",)).drop("period_year")
     wh.record_max_key("fact_encounters", "encounter_key", appended)
-    f_counts = _per_run(appended, "loaded_at", "facts_appended")
-    wh.append("ops", "fact_runs", f_counts, batch_label)
     result.steps_done.append("facts")
     result.appended = appended
     if count_steps:
@@ -188,64 +174,66 @@ def publish_views(star: Star, prefix: str = "") -> dict[str, DataFrame]:
     return published
 
 
+def write_extracts(wh: Warehouse, star: Star) -> dict[str, DataFrame]:
+    """Write the six dashboard datasets, each in place of its previous copy.
+
+    ``wh.read("extracts", name)`` gives the newest complete copy, so a
+    dashboard never sees half of one, and the datasets outlive the session.
+    """
+    datasets = {name: view(star) for name, view in VIEWS.items()}
+    datasets |= {"dim_hospital": star.dim_hospital, "dim_date": star.dim_date}
+    return {name: wh.replace("extracts", name, df) for name, df in datasets.items()}
+
+
 def run_report(wh: Warehouse, landed_h: DataFrame, landed_m: DataFrame,
                thresholds: GateThresholds = GateThresholds()) -> DataFrame:
-    """One row per run: rows landed, dimension and fact changes, and the gate.
+    """One row per landed run: rows landed, dimension and fact changes, and the gate.
 
-    The gate of a run is evaluated on the table sizes after that run: stored
-    sizes before the batch plus the running totals of the batch's runs.  The
-    running totals are a window over one row per run date.
+    Every count comes from the stored tables, whose rows carry the time of the
+    run that made them, so a restarted refresh reports what an uninterrupted
+    one does.  The gate of a run looks at the tables as they were after it:
+    running totals over one row per run date.
     """
-    h_rows = _per_run(landed_h, "FETCHED_AT", "hospital_rows")
-    m_rows = _per_run(landed_m, "FETCHED_AT", "measure_rows")
-    def logged(name: str, sums: list[str], maxes: list[str]) -> DataFrame | None:
-        if not wh.batches("ops", name):
-            return None
-        df = wh.spark.read.parquet(*wh.batches("ops", name))
-        # A re-run after an interruption logs 0 new rows and the same updates.
-        return df.groupBy("run_date").agg(*[F.sum(c).alias(c) for c in sums],
-                                          *[F.max(c).alias(c) for c in maxes])
-
-    ops = {
-        "hospital_runs": logged("hospital_runs", ["hospitals_inserted"], ["hospitals_updated"]),
-        "measure_runs": logged("measure_runs", ["measures_inserted"], []),
-        "fact_runs": logged("fact_runs", ["facts_appended"], []),
-    }
-    landed = h_rows.join(m_rows, "run_date", "full")
-    # Every run logged so far (earlier refreshes included) feeds the running
-    # totals; the report then keeps the runs of this refresh.
-    history = landed.select("run_date")
-    for df in ops.values():
-        if df is not None:
-            history = history.unionByName(df.select("run_date"))
-    report = history.distinct()
-    for df in ops.values():
-        if df is not None:
-            report = report.join(df, "run_date", "left")
-    for c in ("hospitals_inserted", "hospitals_updated", "measures_inserted", "facts_appended"):
-        if c not in report.columns:
-            report = report.withColumn(c, F.lit(0))
-        report = report.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
+    dim_h = wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL)
+    dim_d = wh.read("analytics", "dim_diagnosis", schemas.DIM_DIAGNOSIS)
+    facts = wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS)
+    delivered = landed_h.select(F.col("PROVIDER_ID").alias("provider_id"), F.to_date("FETCHED_AT").alias("run_date")).distinct()
+    stored_before = delivered.join(dim_h.select("provider_id", "created_at"), "provider_id").where(
+        F.to_date("created_at") < F.col("run_date"))
+    report = _per_run(landed_h, "FETCHED_AT", "hospital_rows")
+    for counts in (
+        _per_run(landed_m, "FETCHED_AT", "measure_rows"),
+        _per_run(dim_h, "created_at", "hospitals_inserted"),
+        stored_before.groupBy("run_date").agg(F.count(F.lit(1)).alias("hospitals_updated")),
+        _per_run(dim_d, "created_at", "measures_inserted"),
+        facts.groupBy(F.to_date("loaded_at").alias("run_date")).agg(
+            F.count(F.lit(1)).alias("facts_appended"), F.count_if(F.col("hospital_key").isNull()).alias("null_keys")),
+    ):
+        report = report.join(counts, "run_date", "full")
     upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    report = report.na.fill(0)
     passed = (
         (F.sum("hospitals_inserted").over(upto) >= thresholds.min_hospitals)
         & (F.sum("measures_inserted").over(upto) >= thresholds.min_measures)
         & (F.sum("facts_appended").over(upto) >= thresholds.min_facts)
+        & (F.sum("null_keys").over(upto) == thresholds.max_null_hospital_keys)
     )
-    report = report.withColumn("gate_passed", passed).join(landed, "run_date")
-    for c in ("hospital_rows", "measure_rows"):
-        report = report.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    return report.select(*RUN_REPORT.fieldNames())
+    return (report.withColumn("gate_passed", passed).where("hospital_rows + measure_rows > 0")
+            .select(*RUN_REPORT.fieldNames()))
 
 
 def daily_refresh(wh: Warehouse, hospital_raw: DataFrame, measure_raw: DataFrame, null_safe: bool = True,
                   thresholds: GateThresholds = GateThresholds(), stop_after: str | None = None,
-                  batch_label: str = "refresh") -> RefreshResult:
+                  batch_label: str = "refresh", raise_on_failure: bool = True) -> RefreshResult:
     """Run the refresh steps for the runs in the given raw rows.
 
     ``stop_after`` ends the refresh after that step (each step has committed
     by then), which is how an interrupted run is reproduced; calling again
     with the same rows resumes it.
+
+    The gate checks the stored tables and keeps its report in ``ops``; a
+    failed check then raises.  A backfill of many runs can pass
+    ``raise_on_failure=False`` and read each run's outcome from the report.
     """
     result = RefreshResult()
     create_tables(wh)
@@ -258,10 +246,12 @@ def daily_refresh(wh: Warehouse, hospital_raw: DataFrame, measure_raw: DataFrame
                               batch_label=batch_label)
     if stop_after in ("dim_hospital", "dim_diagnosis", "facts"):
         return result
-    publish_views(current_star(wh))
+    star = current_star(wh)
+    publish_views(star)
     result.steps_done.append("views")
     if stop_after == "views":
         return result
     result.runs = run_report(wh, landed["hospital_general"], landed["complications_deaths"], thresholds)
+    quality_gate(wh.spark, star, thresholds, raise_on_failure, keep_in=wh)
     result.steps_done.append("gate")
     return result

@@ -231,8 +231,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the refresh for every fetch day and report each run."""
     h, m = _feeds(spark, folder)
     wh = Warehouse(spark, new_run_folder(spark, "refresh"))
-    result = refresh.daily_refresh(wh, h, m)
-    return result.runs
+    return refresh.daily_refresh(wh, h, m, raise_on_failure=False).runs
 
 
 def daily_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,9 +246,9 @@ def daily_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     cut = m.select(F.percentile_approx(F.unix_date(days), 0.5).alias("d")).first()["d"]
     before = F.unix_date(days) < F.lit(cut)
     wh = Warehouse(spark, new_run_folder(spark, "restart"))
-    refresh.daily_refresh(wh, h.where(before), m.where(before), batch_label="first")
+    refresh.daily_refresh(wh, h.where(before), m.where(before), batch_label="first", raise_on_failure=False)
     refresh.daily_refresh(wh, h.where(~before), m.where(~before), stop_after="dim_diagnosis", batch_label="second")
-    refresh.daily_refresh(wh, h.where(~before), m.where(~before), batch_label="second-restart")
+    refresh.daily_refresh(wh, h.where(~before), m.where(~before), batch_label="second-restart", raise_on_failure=False)
     star = refresh.current_star(wh)
     parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
              for name, df in (("dim_hospital", star.dim_hospital), ("dim_diagnosis", star.dim_diagnosis),
@@ -291,13 +290,8 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     star = star_of(spark, folder)
     wh = Warehouse(spark, new_run_folder(spark, "extract"))
     wh.create_namespaces()
-    datasets = {name: view(star) for name, view in kpis.VIEWS.items()}
-    datasets["dim_hospital"] = star.dim_hospital
-    datasets["dim_date"] = star.dim_date
-    parts = []
-    for name, df in datasets.items():
-        written = wh.replace("extracts", name, df)
-        parts.append(written.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count")))
+    parts = [written.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count"))
+             for name, written in refresh.write_extracts(wh, star).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -392,8 +386,9 @@ def region_filtered_volume(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- checks
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate report of the first-load star; raises if a check fails."""
-    return quality.quality_gate(spark, star_of(spark, folder))
+    """Gate report of the first-load star, stored first; raises if a check fails."""
+    wh = Warehouse(spark, new_run_folder(spark, "gate"))
+    return quality.quality_gate(spark, star_of(spark, folder), keep_in=wh)
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import loads, refresh
+from carestar.plans import kpis, loads, quality, refresh
 from carestar.plans.warehouse import Warehouse, new_run_folder
 from carestar.sources.feeds import MissingColumnsError, clean_hospital_feed, clean_measure_feed
 
@@ -31,21 +31,22 @@ def tables(wh):
 def test_restart_reaches_uninterrupted_tables(spark, small, stop_after):
     h, m = feeds(spark, small)
     whole = Warehouse(spark, new_run_folder(spark, "test-refresh"))
-    refresh.daily_refresh(whole, h, m)
+    expected = refresh.daily_refresh(whole, h, m, raise_on_failure=False)
 
     cut = "2021-01-01"
     early, late = F.to_date("fetched_at") < F.lit(cut), F.to_date("fetched_at") >= F.lit(cut)
     wh = Warehouse(spark, new_run_folder(spark, "test-restart"))
-    refresh.daily_refresh(wh, h.where(early), m.where(early))
+    refresh.daily_refresh(wh, h.where(early), m.where(early), raise_on_failure=False)
     refresh.daily_refresh(wh, h.where(late), m.where(late), stop_after=stop_after)
-    refresh.daily_refresh(wh, h.where(late), m.where(late))
+    again = refresh.daily_refresh(wh, h.where(late), m.where(late), raise_on_failure=False)
     assert tables(wh) == tables(whole)
+    assert sorted(again.runs.collect()) == sorted(r for r in expected.runs.collect() if str(r["run_date"]) >= cut)
 
 
 def test_refresh_report_and_idempotent_rerun(spark, small):
     h, m = feeds(spark, small)
     wh = Warehouse(spark, new_run_folder(spark, "test-refresh"))
-    runs = refresh.daily_refresh(wh, h, m).runs.collect()
+    runs = refresh.daily_refresh(wh, h, m, raise_on_failure=False).runs.collect()
     n_days = h.select(F.to_date("fetched_at")).union(m.select(F.to_date("fetched_at"))).distinct().count()
     assert len(runs) == n_days
     assert sum(r["measure_rows"] for r in runs) == m.count()
@@ -56,7 +57,7 @@ def test_refresh_report_and_idempotent_rerun(spark, small):
     gates = [r["gate_passed"] for r in sorted(runs, key=lambda r: r["run_date"])]
     assert gates == sorted(gates)  # once passed, the gate keeps passing as tables only grow
     before = tables(wh)
-    refresh.daily_refresh(wh, h, m)
+    refresh.daily_refresh(wh, h, m, raise_on_failure=False)
     assert tables(wh) == before
 
 
@@ -97,3 +98,26 @@ def test_landing_fails_before_writing(spark, small):
     assert again["complications_deaths"].count() == landed["complications_deaths"].count() == m.count()
     assert len(again["hospital_general"].columns) == 12
     assert wh.read("raw", "dim_missing", schemas.DIM_DATE).count() == 0
+
+
+def test_failed_gate_fails_the_refresh_and_keeps_its_report(spark, small):
+    h, m = feeds(spark, small)
+    wh = Warehouse(spark, new_run_folder(spark, "test-gate"))
+    with pytest.raises(quality.QualityGateError, match="fact_encounters row count") as failure:
+        refresh.daily_refresh(wh, h, m, thresholds=quality.GateThresholds(min_hospitals=1, min_facts=10**9))
+    stored = spark.read.parquet(*wh.batches("ops", "gate_reports")).collect()
+    assert {tuple(r) for r in stored} == set(failure.value.results) and len(stored) == 4
+    assert [r["check_name"] for r in stored if not r["passed"]] == ["fact_encounters row count"]
+
+
+def test_extracts_replace_their_previous_copy(spark, small):
+    h, m = feeds(spark, small)
+    wh = Warehouse(spark, new_run_folder(spark, "test-extracts"))
+    refresh.daily_refresh(wh, h.where("fetched_at < '2020-01-01'"), m.where("fetched_at < '2020-01-01'"), stop_after="facts")
+    refresh.write_extracts(wh, refresh.current_star(wh))
+    refresh.daily_refresh(wh, h, m, stop_after="facts")
+    star = refresh.current_star(wh)
+    assert len(refresh.write_extracts(wh, star)) == 6
+    for name, wanted in (("dim_hospital", star.dim_hospital), ("vw_encounter_volume", kpis.vw_encounter_volume(star))):
+        got = wh.read("extracts", name)
+        assert got.count() == wanted.count() and got.exceptAll(wanted).isEmpty()
