@@ -92,13 +92,15 @@ def _land_pages(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame,
     wh.create_namespaces()
     rows = wh.append("raw", "page_records", page_scan.page_records(parsed), "pages")
     quarantine = wh.append("quarantine", "feed_pages", page_scan.quarantined_pages(parsed), "pages")
+    wh.append("ops", "page_rows", rows.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows_read")), "pages")
     return wh, rows, quarantine
 
 
 def ingest_json_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every readable landed page, as cleaned raw feed rows.
 
-    Unreadable or refused pages go to the quarantine table with a reason.
+    Unreadable or refused pages go to the quarantine table with a reason, and
+    the rows read per dataset to ``ops/page_rows``.
     """
     _, rows, _ = _land_pages(spark, folder)
     return rows

@@ -17,23 +17,34 @@ from carestar.functions.cleaning import normalized_header_col, null_sentinels, p
 
 # Envelope of a page body: records are parsed as text maps so that every key,
 # in snake or display case, survives; numbers keep their value as text.
-PAGE_BODY_SCHEMA = "count string, results array<map<string,string>>, _corrupt_record string"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+PAGE_BODY_SCHEMA = "count string, results array<map<string,string>>"
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    In brackets it must be an array of one element, which rules out a cut
+    body and stray text after the object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.coalesce(alone & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add the parsed envelope ``_page`` and a quarantine ``reason`` to each page.
 
     A page is good (``reason`` NULL) when its status is 200 and its body
-    parses as a JSON object.
+    parses as a JSON object, whatever its ``results`` are: without an array
+    of records it has no rows.
     """
     body = F.col("body")
-    parsed = F.from_json(body, PAGE_BODY_SCHEMA, _JSON_OPTIONS)
+    parsed = F.from_json(body, PAGE_BODY_SCHEMA)
     trimmed = F.trim(body)
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http_status_"), F.col("http_status").cast("string")))
         .when(body.isNull() | (trimmed == ""), F.lit("empty_body"))
-        .when(F.col("_page").isNull() | F.col("_page._corrupt_record").isNotNull(),
+        .when(~is_json_object(body),
               F.when(trimmed.startswith("{"), F.lit("malformed_json")).otherwise(F.lit("not_json_object")))
     )
     return pages.withColumn("_page", parsed).withColumn("reason", reason)
@@ -49,10 +60,9 @@ def quarantined_pages(parsed: DataFrame) -> DataFrame:
         "page_id", "dataset", "fetched_at", "http_status", "reason")
 
 
-def _record_value(record: Column, name: str) -> Column:
-    """Value of the first record key whose normalized form is ``name``."""
-    matches = F.filter(F.map_entries(record), lambda e: normalized_header_col(e["key"]) == F.lit(name))
-    return F.try_element_at(matches, F.lit(1))["value"]
+def _record_value(name: str) -> Column:
+    """Value of the first of ``_entries`` whose normalized key is ``name``."""
+    return F.try_element_at(F.filter("_entries", lambda e: e["key"] == F.lit(name)), F.lit(1))["value"]
 
 
 def page_records(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -63,11 +73,13 @@ def page_records(parsed: DataFrame, columns: list[str] | None = None) -> DataFra
     become NULL and ``SCORE``/``SAMPLE`` become doubles, as in the flat feeds.
     """
     columns = schemas.PAGE_RECORD_COLUMNS if columns is None else columns
-    records = good_pages(parsed).select(
-        "page_id", "dataset", F.explode(F.col("_page.results")).alias("_rec"))
+    records = good_pages(parsed).select("page_id", "dataset", F.explode(F.col("_page.results")).alias("_rec"))
+    normalized = F.transform(F.map_entries("_rec"), lambda e: F.struct(
+        normalized_header_col(e["key"]).alias("key"), e["value"].alias("value")))
+    records = records.select("page_id", "dataset", normalized.alias("_entries"))
     out = [F.col("page_id"), F.col("dataset")]
     for name in columns:
-        value = null_sentinels(_record_value(F.col("_rec"), name))
+        value = null_sentinels(_record_value(name))
         if name in ("SCORE", "SAMPLE"):
             value = parse_number(value)
         out.append(value.alias(name))

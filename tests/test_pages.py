@@ -50,3 +50,13 @@ def test_coverage_and_headers(spark):
     keys = {(r["dataset"], r["raw_key"]): (r["normalized"], r["records"]) for r in audits.header_normalization(parsed).collect()}
     assert keys[("hospital_general", "ZIP Code")] == ("ZIP_CODE", 1)
     assert keys[("complications_deaths", "provider_id")] == ("PROVIDER_ID", 2)
+
+
+def test_an_object_is_judged_apart_from_its_results(spark):
+    # Made-up bodies: results that are no array, text after the object, two objects, a clash of key spellings.
+    bodies = ['{"results": "none"}', '{"results": {"provider_id": "1"}}', '{"results": []} trailing', '{} {}', '{}, {}', ' {"count": 1}\n',
+              '{"results": [{"ZIP Code": "1", "zip_code": "2"}]}']
+    rows = [(i, "hospital_general", T0, 0, 100, 200, body) for i, body in enumerate(bodies)]
+    parsed = parse_pages(spark.createDataFrame(rows, pages(spark).schema))
+    assert {r["page_id"]: r["reason"] for r in quarantined_pages(parsed).collect()} == dict.fromkeys([2, 3, 4], "malformed_json")
+    assert [(r["page_id"], r["ZIP_CODE"]) for r in page_records(parsed).collect()] == [(6, "1")]
