@@ -106,44 +106,35 @@ def cauti_trend(star: Star) -> DataFrame:
 
 
 def executive_summary(star: Star) -> DataFrame:
-    """Headline KPIs over all facts and per state (facts joined to hospitals only)."""
-    facts = star.facts_with(hospital=True)
-    kpis = facts.rollup("state").agg(
-        F.grouping_id().alias("_g"),
-        F.avg("avg_los_days").alias("avg_los_days"),
-        F.avg("cauti_index").alias("avg_cauti_index"),
-        F.sum("encounter_volume").alias("total_encounters"),
-    )
-    names = facts.groupingSets([["state", "hospital_name"], ["hospital_name"]], "state", "hospital_name").agg(
-        F.grouping_id().alias("_g"), F.avg("readmission_rate").alias("_nm"))
-    # grouping_id over (state, hospital_name): 0 per state and name, 2 per name only.
-    rates = names.groupBy(F.when(F.col("_g") == 0, 0).otherwise(1).alias("_g"), "state").agg(
-        F.avg("_nm").alias("avg_readmission_rate"))
-    joined = kpis.join(rates, (kpis["_g"] == rates["_g"]) & kpis["state"].eqNullSafe(rates["state"]), "left")
-    return joined.select(
-        F.when(kpis["_g"] == 1, "all").otherwise("state").alias("grain"),
-        kpis["state"], "avg_readmission_rate", "avg_los_days", "avg_cauti_index", "total_encounters",
-    )
+    """Headline KPIs over all facts and per state (facts joined to hospitals only).
+
+    Facts are reduced once to sums and counts per state and hospital name;
+    both the means over names and those over facts follow from these.
+    """
+    means = {"avg_readmission_rate": "readmission_rate", "avg_los_days": "avg_los_days", "avg_cauti_index": "cauti_index"}
+    parts = [f"{out}_{part}" for out in means for part in ("sum", "count")] + ["total_encounters"]
+    names = star.facts_with(hospital=True).groupBy("state", "hospital_name").agg(
+        *(f(column).alias(f"{out}_{part}") for out, column in means.items() for part, f in (("sum", F.sum), ("count", F.count))),
+        F.sum("encounter_volume").alias("total_encounters"))
+    # A name that occurs in several states counts once among all.
+    names = names.groupingSets([["state", "hospital_name"], ["hospital_name"]], "state", "hospital_name").agg(
+        F.when(F.grouping_id() == 0, "state").otherwise("all").alias("grain"), *(F.sum(p).alias(p) for p in parts))
+    per_fact = [F.try_divide(F.sum(f"{out}_sum"), F.sum(f"{out}_count")).alias(out) for out in ("avg_los_days", "avg_cauti_index")]
+    per_name = F.avg(F.try_divide("avg_readmission_rate_sum", "avg_readmission_rate_count")).alias("avg_readmission_rate")
+    return names.groupBy("grain", "state").agg(per_name, *per_fact, F.sum("total_encounters").alias("total_encounters"))
 
 
 def readmission_breakdown(star: Star) -> DataFrame:
     """The readmission measure by year, by state and per hospital name."""
-    facts = star.facts_with(hospital=True, date=True)
-    names = facts.groupingSets(
+    names = star.facts_with(hospital=True, date=True).groupingSets(
         [["year", "hospital_name"], ["state", "hospital_name"], ["hospital_name"]],
         "year", "state", "hospital_name",
     ).agg(F.grouping_id().alias("_g"), F.avg("readmission_rate").alias("_nm"))
     # grouping_id over (year, state, hospital_name): 2 = (year, name), 4 = (state, name), 6 = (name).
-    by_year = names.where(F.col("_g") == 2).groupBy("year").agg(F.avg("_nm").alias("r")).select(
-        F.lit("year").alias("grain"), "year", F.lit(None).cast("string").alias("state"),
-        F.lit(None).cast("string").alias("hospital_name"), F.col("r").alias("avg_readmission_rate"))
-    by_state = names.where(F.col("_g") == 4).groupBy("state").agg(F.avg("_nm").alias("r")).select(
-        F.lit("state").alias("grain"), F.lit(None).cast("int").alias("year"), "state",
-        F.lit(None).cast("string").alias("hospital_name"), F.col("r").alias("avg_readmission_rate"))
-    by_name = names.where(F.col("_g") == 6).select(
-        F.lit("hospital").alias("grain"), F.lit(None).cast("int").alias("year"),
-        F.lit(None).cast("string").alias("state"), "hospital_name", F.col("_nm").alias("avg_readmission_rate"))
-    return by_year.unionByName(by_state).unionByName(by_name)
+    grain = F.when(F.col("_g") == 2, "year").when(F.col("_g") == 4, "state").otherwise("hospital")
+    name = F.when(F.col("_g") == 6, F.col("hospital_name"))
+    return names.groupBy(grain.alias("grain"), "year", "state", name.alias("hospital_name")).agg(
+        F.avg("_nm").alias("avg_readmission_rate"))
 
 
 def cauti_extremes(star: Star, n: int = 10) -> DataFrame:

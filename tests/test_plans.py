@@ -41,3 +41,9 @@ def test_fact_guard_reads_only_the_batch_years(spark, small):
     batch = landed["complications_deaths"].where("START_DATE LIKE '%/2020'")
     p = plan(refresh.stored_facts_for(wh, batch))
     assert "PartitionFilters: [(isnull(period_year" in p and "2020" in p
+
+
+def test_dashboard_pages_scan_the_facts_once(spark, small):
+    for name in ("executive_summary", "readmission_breakdown", "scorecard_points"):
+        p = plan(getattr(queries, name)(spark, small))
+        assert sum("readmission_rate:double" in line for line in p.splitlines() if "FileScan" in line) == 1, name
