@@ -220,13 +220,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
         pairs = saved(pairs, "near-pairs")
         if pairs.isEmpty():
             break
-        compared = of_texts(saved(pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct(), "near-wanted"),
-                            "shingles", lambda x: x.view(np.int64))
+        compared = of_texts(pairs.select(F.explode(F.array("a", "b")).alias("text")), "shingles", lambda x: x.view(np.int64))
         found = saved(_verified(pairs, compared, threshold), "near-links")
         if links is None:  # what large buckets leave open goes into finer ones
             links = found
-            left = saved(rest.select("text").distinct(), "near-left")
-            rest = in_buckets(of_texts(left, "sketches", lambda x: order_sketches(x, FINE_SKETCHES, SHINGLES_PER_FINE_SKETCH)))
+            rest = in_buckets(of_texts(rest.select("text"), "sketches", lambda x: order_sketches(x, FINE_SKETCHES, SHINGLES_PER_FINE_SKETCH)))
         elif found.isEmpty():
             break
         else:
