@@ -10,7 +10,7 @@ already applied.
 
 Many runs are applied as one batch with the set-based loads of
 :mod:`carestar.plans.loads`, which give the same tables as applying the
-runs one by one; per-run counts come from the same frames.  A daily job
+runs one by one; per-run counts come from the stored tables.  A daily job
 passes one day's rows; a backfill passes the history.
 """
 
