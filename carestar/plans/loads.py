@@ -107,7 +107,6 @@ def hospital_changes(runs: DataFrame) -> DataFrame:
 class HospitalLoad:
     dimension: DataFrame          # the dimension after all runs
     source: DataFrame             # per (provider_id, run_ts) source rows
-    first_seen: DataFrame         # provider_id, first_ts for ids new to the table
 
 
 def upsert_hospitals(stored: DataFrame, runs: DataFrame, key_offset: int | None = None) -> HospitalLoad:
@@ -149,7 +148,7 @@ def upsert_hospitals(stored: DataFrame, runs: DataFrame, key_offset: int | None
         F.col("last_ts").alias("updated_at"),
     )
     dimension = kept.unionByName(inserted).select(*schemas.DIM_HOSPITAL.fieldNames())
-    return HospitalLoad(dimension, source, new_ids.select("provider_id", "first_ts"))
+    return HospitalLoad(dimension, source)
 
 
 # ----------------------------------------------------------------- measures

@@ -30,3 +30,14 @@ def test_hospital_changes(spark):
     d = lambda n: day(n).date()
     assert got == {("1", d(1), "state", "NY", "NJ"), ("1", d(2), "state", "NJ", "TX"), ("1", d(2), "region", "Northeast", "South"),
                    ("1", d(2), "hospital_name", "A", "B"), ("1", d(3), "hospital_type", "Acute Care", None)}
+
+
+def test_an_older_run_leaves_newer_hospital_rows(spark):
+    from carestar import schemas
+
+    def run(name, day):
+        return loads.tag_runs(clean_hospital_feed(hospital_feed(spark, [hospital("1", name)])), f"2024-01-{day} 00:00:00")
+    newer = loads.upsert_hospitals(loads.empty(spark, schemas.DIM_HOSPITAL), run("New name", "05")).dimension
+    for day, name in (("02", "New name"), ("09", "Other name")):
+        row = loads.upsert_hospitals(newer, run("Other name", day)).dimension.first()
+        assert (row["hospital_name"], row["updated_at"].day) == (name, max(5, int(day)))
