@@ -1,9 +1,11 @@
 """URL rules, licences, toxicity and language."""
 
+from importlib.metadata import distribution
+
 from conftest import data_root
 
 from carestar.llm import queries
-from carestar.llm.licenses import scan_licenses
+from carestar.llm.licenses import FULL_TEXTS, scan_licenses
 from carestar.llm.url_rules import judge_urls
 
 
@@ -40,6 +42,41 @@ def test_licenses(spark):
     assert scan_licenses(files.limit(0)).isEmpty()
 
 
+def installed(package: str, name: str) -> str:
+    """The licence file that a package was installed with."""
+    return next(f for f in distribution(package).files if f.name == name and ".dist-info" in str(f)).read_text()
+
+
+def test_real_license_files_and_headers(spark):
+    gpl = """/* Draws maps.
+ * Copyright (C) 2019 A. Writer
+ *
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 3
+ * of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ *
+ * You should have received a copy of the GNU General Public License
+ * along with this program.  If not, see <http://www.gnu.org/licenses/>.
+ */
+int main() { return draw(1); }"""
+    files = [("m/LICENSE", installed("pytest", "LICENSE")), ("m/a.py", "x = 1"), ("a/LICENSE", installed("packaging", "LICENSE.APACHE")),
+             ("b/LICENSE.txt", installed("py4j", "LICENSE.txt")), ("b/c/d.py", "y = 2"), ("g/COPYING", dict(FULL_TEXTS)["GPL-3.0-only"]),
+             ("map.c", gpl), ("wrapped.py", "# Licensed under the Apache\n# License, Version 2.0.\nz = 3"),
+             ("s/LICENSE", "A story of the sea.\nIt was long.\nReleased under the MIT License.")]
+    got = {r["path"]: (r["license"], r["basis"]) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {
+        "m/LICENSE": ("MIT", "licence file"), "m/a.py": ("MIT", "inherited"), "a/LICENSE": ("Apache-2.0", "licence file"),
+        "b/LICENSE.txt": ("BSD-3-Clause", "licence file"), "b/c/d.py": ("BSD-3-Clause", "inherited"),
+        "g/COPYING": ("GPL-3.0-only", "licence file"), "map.c": ("GPL-3.0-or-later", "notice"), "wrapped.py": ("Apache-2.0", "notice"),
+        "s/LICENSE": ("MIT", "licence file")}
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = str(data_root() / "sf0.1")
     labels = queries.read_table(spark, folder, "labels").select("doc_id", "toxic")
