@@ -9,7 +9,7 @@ come before any notice in it, as long licences quote some.  A file without a
 licence takes that of the nearest folder above it that has a licence file.
 
 Words weigh by how few files hold them.  A text can only be close to a
-template if it holds one of the template's weightiest words, and a run that
+template if it holds one of the template's rarest words, and a run that
 begins or ends with a line of foreign words is no closer than without it; both
 are set aside first, which prunes work, never a match.
 """
@@ -80,10 +80,10 @@ def _weights(count: int, found: dict[str, int], words: set[str]) -> dict[str, fl
     return {w: math.log((1 + count) / (1 + found.get(w, 0))) + 1 for w in words}
 
 
-def _telling(terms: dict[str, float], threshold: float, known: set[str]) -> list[str]:
-    """Words of a unit vector, ``known`` ones first, then the weightiest: without all of them a cosine stays below ``threshold``."""
+def _telling(terms: dict[str, float], threshold: float, found: dict[str, int]) -> list[str]:
+    """The rarest words of a unit vector, as many as needed: without all of them a cosine stays below ``threshold``."""
     left, out = 1.0, []
-    for word, weight in sorted(terms.items(), key=lambda x: (x[0] not in known, -x[1], x[0])):
+    for word, weight in sorted(terms.items(), key=lambda x: (found.get(x[0], 0), -x[1], x[0])):
         if left < threshold * threshold - 1e-9:
             break
         out.append(word)
@@ -123,10 +123,11 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     longest = max((len(words) for _, words, full in known if not full), default=1)
 
     rows = files.select(F.col(path_col).alias("path"), text_or_empty(text_col).alias("text"))
-    in_text = F.array_intersect(words_of(F.col("text")), F.array(*map(F.lit, vocabulary)))
-    held = rows.select(F.explode(F.array_append(in_text, "")).alias("word")).groupBy("word").count().collect()  # one row per template word
-    counts = {r["word"]: r["count"] for r in held}
-    weight = _weights(counts.pop("", 0), counts, {*vocabulary, ""})
+    held = saved(rows.select(F.explode(F.array_append(F.array_distinct(words_of(F.col("text"))), "")).alias("word"))
+                 .groupBy("word").agg(F.count("*").alias("files")), "word-files")
+    counts = {r["word"]: r["files"] for r in held.where(F.col("word").isin(["", *vocabulary])).collect()}  # one row per template word
+    count = counts.pop("", 0)
+    weight = _weights(count, counts, {*vocabulary})
 
     terms, telling = [], {False: set(), True: set()}  # of the templates: number, licence, word, share of the unit vector
     for k, (name, words, full) in enumerate(known):
@@ -134,15 +135,14 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
         norm = math.sqrt(sum(v * v for v in raw.values()))
         unit = {w: v / norm for w, v in raw.items()}
         terms += [(k, name, full, w, v) for w, v in sorted(unit.items())]
-        telling[full] |= {*_telling(unit, threshold, telling[full])}
+        telling[full] |= {*_telling(unit, threshold, counts)}
     templated = spark.createDataFrame(terms, "template int, license string, full boolean, word string, share double")
 
     def any_of(words: set[str]) -> Column:
         return F.array(*map(F.lit, sorted(words))).cast("array<string>")
 
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    # A plain search for the telling words comes before the costlier split into words.
-    noted = rows.where(F.lower("text").rlike("|".join(sorted(telling[False])) or "$^")).select("path", is_license.alias("whole"), F.filter(
+    noted = rows.where(F.arrays_overlap(words_of(F.col("text")), any_of(telling[False]))).select("path", is_license.alias("whole"), F.filter(
         F.transform(F.split("text", r"[\r\n]+"), words_of), lambda x: F.size(x) > 0).alias("lines"))
     noted = noted.select("path", "whole", F.lit(False).alias("full"), F.explode(_runs(F.col("lines"), longest)).alias("lines"))
     complete = rows.where(is_license).select("path", F.lit(True).alias("whole"), F.lit(True).alias("full"),
@@ -162,9 +162,9 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     worded = saved(worded.withColumn("wording", F.sha2(F.concat_ws(" ", F.col("full").cast("string"), "words"), 256)), "licence-wordings")
     counted = saved(worded.dropDuplicates(["wording"]).select("wording", "full", F.explode("words").alias("word"))
                     .groupBy("wording", "full", "word").agg(F.count("*").alias("times")), "licence-words")
-    weights = spark.createDataFrame([(w, weight[w]) for w in vocabulary], "word string, weight double")
-    counted = counted.join(weights, "word", "left").select(
-        "wording", "full", "word", (F.col("times") * F.coalesce("weight", F.lit(weight[""]))).alias("weight"))
+    weights = (held.join(counted.select("word").distinct(), "word")
+               .select("word", (F.log((1 + F.lit(count)) / (1 + F.col("files"))) + 1).alias("weight")))
+    counted = counted.join(saved(weights, "licence-weights"), "word").select("wording", "full", "word", (F.col("times") * F.col("weight")).alias("weight"))
     norms = counted.groupBy("wording").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     cosines = (counted.join(templated, ["full", "word"]).groupBy("wording", "template", "license")
                .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")).join(norms, "wording")

@@ -77,6 +77,13 @@ int main() { return draw(1); }"""
         "s/LICENSE": ("MIT", "licence file")}
 
 
+def test_a_common_word_does_not_hide_a_notice(spark):
+    notice = "This toolkit is released under the MIT License."
+    rows = [(f"{i}.txt", notice if i % 10 == 0 else "this toolkit is new" if i % 2 else "a poem") for i in range(2000)]
+    found = scan_licenses(spark.createDataFrame(rows, "path string, text string")).where("license = 'MIT'")
+    assert found.count() == 200
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = str(data_root() / "sf0.1")
     labels = queries.read_table(spark, folder, "labels").select("doc_id", "toxic")
