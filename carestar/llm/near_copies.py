@@ -11,9 +11,9 @@ shifts that the wanted similarity allows.
 Texts with the same words are one text throughout.  In a bucket of up to
 ``SMALL_BUCKET`` texts all are compared.  In larger ones each text is compared
 with the bucket's hubs, the texts that meet most others over all sketches (the
-original of a family of copies is one).  Texts of large buckets that are linked
-to nothing get finer sketches and meet again, and then more and more hubs, as
-long as that links any of them.
+original of a family of copies is one).  The other texts of large buckets get
+finer sketches and meet again, with new hubs each pass until every text has met
+all others of its buckets.  Only texts that links already join are not compared.
 """
 
 from __future__ import annotations
@@ -150,27 +150,34 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return joined.select("a", "b", "left", "right").mapInArrow(align, "a long, b long")
 
 
-def _candidates(members: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and the rows of large buckets that are left for later.
+def _unsettled(members: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """The buckets whose texts links don't join yet: ``bucket``, ``text``, ``part`` (its component so far) and ``size``."""
+    if parts is None:
+        members = members.select("bucket", "text", F.col("text").alias("part"))
+    else:
+        members = (members.join(parts.withColumnRenamed("vertex", "text"), "text", "left")
+                   .select("bucket", "text", F.coalesce("root", "text").alias("part")))
+    sizes = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"))
+             .where("low < high").select("bucket", "size"))
+    return saved(members.join(saved(sizes, "near-buckets"), "bucket"), "near-members")
 
-    ``members`` has ``bucket``, ``text`` and ``open``: whether the text is
-    linked to no other yet.  One text of each pair is open.
-    """
-    sizes = saved(members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("open").alias("any_open"))
-                  .where("size > 1 and any_open").drop("any_open"), "near-buckets")
-    held = saved(members.join(sizes, "bucket"), "near-members")
+
+def _candidates(held: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, and the rows of large buckets that are left for later."""
     small = held.where(F.col("size") <= SMALL_BUCKET)
-    side = lambda name: small.select("bucket", F.col("text").alias(name), F.col("open").alias(f"{name}_open"))
-    outright = side("a").join(side("b"), "bucket").where("a < b and (a_open or b_open)")
+    side = lambda name: small.select("bucket", F.col("text").alias(name), F.col("part").alias(f"{name}_part"))
+    outright = side("a").join(side("b"), "bucket").where("a < b and a_part != b_part")
     large = held.where(F.col("size") > SMALL_BUCKET).drop("size")
     met = held.where(F.col("size") > SMALL_BUCKET).groupBy("text").agg(F.sum("size").alias("met"))
+    # Few texts apart from a large component settle the bucket once they have met it.
+    alike = large.groupBy("bucket", "part").agg(F.count("*").alias("alike"))
     # Spark keeps the first few rows of each bucket before it shuffles them.
-    first = Window.partitionBy("bucket").orderBy(F.desc("met"), "text")
-    chosen = saved(large.join(met, "text").withColumn("place", F.row_number().over(first)).where(F.col("place") <= hubs)
-                   .select("bucket", F.col("text").alias("hub"), F.col("open").alias("hub_open")), "near-hubs")
-    starred = large.join(chosen, "bucket").where("text != hub and (open or hub_open)")
+    first = Window.partitionBy("bucket").orderBy("alike", F.desc("met"), "text")
+    chosen = saved(large.join(met, "text").join(alike, ["bucket", "part"]).withColumn("place", F.row_number().over(first))
+                   .where(F.col("place") <= hubs).select("bucket", F.col("text").alias("hub"), F.col("part").alias("hub_part")), "near-hubs")
+    starred = large.join(chosen, "bucket").where("part != hub_part")
     pairs = outright.select("a", "b").unionByName(starred.select(F.least("hub", "text").alias("a"), F.greatest("hub", "text").alias("b")))
-    rest = large.join(chosen.select("bucket", F.col("hub").alias("text")), ["bucket", "text"], "left_anti")
+    rest = large.join(chosen.select("bucket", F.col("hub").alias("text")), ["bucket", "text"], "left_anti").select("bucket", "text")
     return pairs.distinct(), rest
 
 
@@ -212,28 +219,28 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
 
     def in_buckets(sketched: DataFrame) -> DataFrame:
         return (sketched.select("text", F.posexplode("sketches").alias("k", "sketch"))
-                .select(F.xxhash64("k", "sketch").alias("bucket"), "text", F.lit(True).alias("open")))
-
-    links, hubs, members = None, HUBS, in_buckets(texts)
-    while True:
-        pairs, rest = _candidates(members, hubs)
-        pairs = saved(pairs, "near-pairs")
-        if pairs.isEmpty():
-            break
-        compared = of_texts(pairs.select(F.explode(F.array("a", "b")).alias("text")), "shingles", lambda x: x.view(np.int64))
-        found = saved(_verified(pairs, compared, threshold), "near-links")
-        if links is None:  # what large buckets leave open goes into finer ones
-            links = found
-            rest = in_buckets(of_texts(rest.select("text"), "sketches", lambda x: order_sketches(x, FINE_SKETCHES, SHINGLES_PER_FINE_SKETCH)))
-        elif found.isEmpty():
-            break
-        else:
-            links, hubs = links.unionByName(found), 2 * hubs
-        linked = saved(links.select(F.explode(F.array("a", "b")).alias("text")).distinct().withColumn("linked", F.lit(True)), "near-linked")
-        members = rest.join(linked, "text", "left").select("bucket", "text", (F.col("open") & F.col("linked").isNull()).alias("open"))
+                .select(F.xxhash64("k", "sketch").alias("bucket"), "text"))
+
+    links = compared = parts = None
+    hubs, fine, held = HUBS, False, _unsettled(in_buckets(texts), None)
+    while not held.isEmpty():
+        pairs, rest = _candidates(held, hubs)
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "near-pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        shingles = of_texts(pairs.select(F.explode(F.array("a", "b")).alias("text")), "shingles", lambda x: x.view(np.int64))
+        found = saved(_verified(pairs, shingles, threshold), "near-links")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            parts = connected(links)
+        held = _unsettled(rest, parts)
+        if fine:
+            hubs *= 2
+        elif not held.isEmpty():  # what large buckets leave open goes into finer ones
+            fine, sketched = True, of_texts(held.select("text"), "sketches", lambda x: order_sketches(x, FINE_SKETCHES, SHINGLES_PER_FINE_SKETCH))
+            held = _unsettled(in_buckets(sketched), parts)
     classes = texts.select("text", "first_id", "copies")
-    if links is not None:
-        classes = classes.join(connected(links).withColumnRenamed("vertex", "text"), "text", "left")
+    if parts is not None:
+        classes = classes.join(parts.withColumnRenamed("vertex", "text"), "text", "left")
     else:
         classes = classes.withColumn("root", F.lit(None).cast("long"))
     classes = classes.withColumn("root", F.coalesce("root", "text"))

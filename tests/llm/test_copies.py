@@ -59,6 +59,28 @@ def test_near_copies_equal_brute_force(spark):
     assert got == root  # 204 holds the passages of another text in another order and stays apart
 
 
+def test_many_revisions_joined_by_one_link_equal_brute_force(spark):
+    texts = {}
+    for family in range(6):
+        first = prose(50 + family, 300)
+        second = [f"new{family}x{k}" for k in range(50)] + first[50:]
+        for base in (first, second):
+            for k in range(40):  # revisions with a word changed, all close to their base
+                texts[len(texts)] = base[:60 + 5 * k] + [f"edit{len(texts)}"] * (k > 0) + base[60 + 5 * k + (k > 0):]
+        # One more of each base; only these two are close to each other.
+        texts[len(texts)] = [*first[:280], f"both{family}", *first[281:]]
+        texts[len(texts)] = [*second[:29], *first[29:280], f"both{family}", *first[281:]]
+    shingles = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in texts.items()}
+    root = {i: i for i in texts}
+    for a, x in shingles.items():
+        for b, y in shingles.items():
+            if a < b and root[a] != root[b] and len(x & y) >= 0.8 * len(x | y):
+                old, new = sorted((root[a], root[b]), reverse=True)
+                root = {i: new if r == old else r for i, r in root.items()}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_copies(docs).collect()} == root
+
+
 def test_a_large_family_is_one_class(spark):
     base, dice, rows = prose(99, 150), random.Random(4), []
     for i in range(120):
