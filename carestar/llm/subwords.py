@@ -8,6 +8,7 @@ a bounded piece at a time.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,9 @@ _LETTERS: list[np.ndarray] = []
 
 
 def _is_letter() -> np.ndarray:
-    """For each code point up to 0xFFFF, and one for all others, whether it is a letter."""
+    """For each code point, whether it is a letter."""
     if not _LETTERS:
-        _LETTERS.append(np.array([chr(c).isalpha() for c in range(0x10000)] + [True]))
+        _LETTERS.append(np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)]))
     return _LETTERS[0]
 
 
@@ -43,7 +44,7 @@ def ngrams(text: str, lengths: tuple[int, ...], buckets: int = BUCKETS) -> tuple
     ``lengths`` start at 2; ``buckets`` is a power of two.
     """
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    letter = _is_letter()[np.minimum(codes, 0x10000)]
+    letter = _is_letter()[codes]
     codes = np.where(letter, codes, np.uint32(32))
     word = np.cumsum(np.r_[False, letter[1:] & ~letter[:-1]], dtype=np.int32)  # of a letter: its word, from 1
     gaps = np.cumsum(~letter, dtype=np.int32)

@@ -5,6 +5,7 @@ from importlib.metadata import distribution
 from conftest import data_root
 
 from carestar.llm import queries
+from carestar.llm.languages import train
 from carestar.llm.licenses import FULL_TEXTS, scan_licenses
 from carestar.llm.url_rules import judge_urls
 
@@ -99,3 +100,9 @@ def test_language_on_held_out_documents(spark):
     rows = queries.document_languages(spark, folder).where("held_out").join(langs, "doc_id").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in rows) > 0.98 * len(rows)
     assert all(0 <= r["score"] <= 1 for r in rows)
+
+
+def test_texts_without_letters_have_no_language():
+    model = train(["the cat and the dog", "le chat et le chien"] * 3, ["en", "fr"] * 3)
+    assert [model.predict(t) for t in ("\U0001F600\U0001F680 \U0001F44D", "12 + 3", "")] == [("und", 0.0)] * 3
+    assert model.predict("\U00020000\U00020001")[0] != "und"  # letters above U+FFFF
