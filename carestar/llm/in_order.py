@@ -28,7 +28,7 @@ def running(rows: DataFrame, key: str, order: list[str], values: list[str],
     ``combine`` joins the total of earlier rows with that of later ones.  It
     must be associative: ``combine(combine(a, b), c) == combine(a, combine(b, c))``.
     """
-    names = [*rows.columns, "_part", "_row"]
+    columns = rows.columns
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -41,7 +41,7 @@ def running(rows: DataFrame, key: str, order: list[str], values: list[str],
                 at = k
                 totals.append(total)
             yield _with_values(batch, values, totals, {"_part": pa.array([part] * len(batch), pa.int32()),
-                                                       "_row": pa.array(range(row, row + len(batch)), pa.int64())}).select(names)
+                                                       "_row": pa.array(range(row, row + len(batch)), pa.int64())}).select([*columns, "_part", "_row"])
             row += len(batch)
 
     dealt = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
@@ -65,7 +65,7 @@ def running(rows: DataFrame, key: str, order: list[str], values: list[str],
             for part, k, *one in zip(*(batch.column(c).to_pylist() for c in ("_part", key, *values)), strict=True):
                 before = carried.get(part)
                 totals.append(combine(before[1], tuple(one)) if before and before[0] == k else one)
-            yield _with_values(batch, values, totals, {}).select(rows.columns)
+            yield _with_values(batch, values, totals, {}).select(columns)
 
     return parts.mapInArrow(whole, rows.schema)
 
