@@ -114,6 +114,11 @@ def page_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.page_coverage_audit(page_scan.parse_pages(read_table(spark, folder, "feed_pages")))
 
 
+def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Record ranges of every feed run that no usable page delivered."""
+    return page_scan.missing_ranges(page_scan.parse_pages(read_table(spark, folder, "feed_pages")))
+
+
 def sentinel_profile(spark: SparkSession, folder: str) -> DataFrame:
     h, m = _feeds(spark, folder)
     return audits.sentinel_profile({"hospital_general": h, "complications_deaths": m})

@@ -1,8 +1,9 @@
 """Scan of landed JSON feed pages.
 
 A landed page is one HTTP response: ``{"count": N, "results": [record, ...]}``.
-Bodies are parsed against a declared schema (records as text maps), so a
-page is one row until its ``results`` array is exploded; there is no shuffle.
+Bodies are parsed against a declared schema (records as text, each then as a
+text map), so a page is one row until its ``results`` array is exploded; there
+is no shuffle, and an element that is no record costs only itself.
 Pages that were refused or cannot be parsed are routed to a quarantine with
 a reason instead of failing the scan.
 """
@@ -14,10 +15,19 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions.cleaning import normalized_header_col, null_sentinels, parse_number
+from carestar.operators.ranges import uncovered_ranges
 
-# Envelope of a page body: records are parsed as text maps so that every key,
-# in snake or display case, survives; numbers keep their value as text.
-PAGE_BODY_SCHEMA = "count string, results array<map<string,string>>"
+# Records are parsed as text maps so that every key, in snake or display case, survives.
+PAGE_BODY_SCHEMA = "count string, results array<string>"
+RECORD_SCHEMA = "map<string,string>"
+
+# A number of a JSON text (group 2) after anything else, whole strings included (group 1).
+JSON_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def numbers_as_text(body: Column) -> Column:
+    """A JSON text with its numbers in quotes, so that ``1.50`` is read as written."""
+    return F.regexp_replace(body, JSON_NUMBER, '$1"$2"')
 
 
 def is_json_object(text: Column) -> Column:
@@ -39,7 +49,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     of records it has no rows.
     """
     body = F.col("body")
-    parsed = F.from_json(body, PAGE_BODY_SCHEMA)
+    parsed = F.from_json(numbers_as_text(body), PAGE_BODY_SCHEMA)
     trimmed = F.trim(body)
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http_status_"), F.col("http_status").cast("string")))
@@ -60,23 +70,29 @@ def quarantined_pages(parsed: DataFrame) -> DataFrame:
         "page_id", "dataset", "fetched_at", "http_status", "reason")
 
 
+def _elements(parsed: DataFrame) -> DataFrame:
+    """One row per element of the good pages; ``_rec`` is NULL if it is no record."""
+    rows = good_pages(parsed).select("page_id", "dataset", F.explode("_page.results").alias("_text"))
+    return rows.select("page_id", "dataset", F.from_json("_text", RECORD_SCHEMA).alias("_rec"))
+
+
 def _record_value(name: str) -> Column:
     """Value of the first of ``_entries`` whose normalized key is ``name``."""
     return F.try_element_at(F.filter("_entries", lambda e: e["key"] == F.lit(name)), F.lit(1))["value"]
 
 
 def page_records(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One cleaned row per record of every good page.
+    """One cleaned row per element of every good page's ``results``.
 
     Keys are normalized (``ZIP Code`` and ``zip_code`` both give ``ZIP_CODE``);
-    a key a record lacks is NULL and unlisted keys are dropped.  Sentinels
+    a key a record lacks is NULL, as are all keys of an element that is no
+    record, and unlisted keys are dropped.  Sentinels
     become NULL and ``SCORE``/``SAMPLE`` become doubles, as in the flat feeds.
     """
     columns = schemas.PAGE_RECORD_COLUMNS if columns is None else columns
-    records = good_pages(parsed).select("page_id", "dataset", F.explode(F.col("_page.results")).alias("_rec"))
     normalized = F.transform(F.map_entries("_rec"), lambda e: F.struct(
         normalized_header_col(e["key"]).alias("key"), e["value"].alias("value")))
-    records = records.select("page_id", "dataset", normalized.alias("_entries"))
+    records = _elements(parsed).select("page_id", "dataset", normalized.alias("_entries"))
     out = [F.col("page_id"), F.col("dataset")]
     for name in columns:
         value = null_sentinels(_record_value(name))
@@ -88,6 +104,22 @@ def page_records(parsed: DataFrame, columns: list[str] | None = None) -> DataFra
 
 def record_keys(parsed: DataFrame) -> DataFrame:
     """One row per (page, record, raw key) of the good pages."""
-    records = good_pages(parsed).select(
-        "page_id", "dataset", F.explode(F.col("_page.results")).alias("_rec"))
-    return records.select("page_id", "dataset", F.explode(F.map_keys("_rec")).alias("raw_key"))
+    return _elements(parsed).select("page_id", "dataset", F.explode(F.map_keys("_rec")).alias("raw_key"))
+
+
+def missing_ranges(parsed: DataFrame) -> DataFrame:
+    """Record ranges that a feed run reported but no good page delivered, to request again.
+
+    A run is a dataset's pages of one fetch day; its size is the largest
+    ``count`` it reported.  A run that reported none gives one row from 0 on
+    with ``missing_records`` NULL.
+    """
+    run = ["dataset", "fetch_date"]
+    pages = parsed.select("dataset", F.to_date("fetched_at").alias("fetch_date"), F.col("page_offset").cast("long").alias("start"),
+                          F.when(F.col("reason").isNull(), F.coalesce(F.size("_page.results"), F.lit(0))).alias("records"),
+                          F.when(F.col("reason").isNull(), F.col("_page.count").try_cast("long")).alias("size"))
+    sizes = pages.groupBy(*run).agg(F.max("size").alias("size"))
+    covered = pages.where("records > 0").select(*run, "start", (F.col("start") + F.col("records")).alias("end"))
+    gaps = uncovered_ranges(covered, sizes.where("size is not null"), run)
+    unknown = sizes.where("size is null").select(*run, F.lit(0).cast("long").alias("start"), F.lit(None).cast("long").alias("length"))
+    return gaps.unionByName(unknown).select(*run, F.col("start").alias("missing_offset"), F.col("length").alias("missing_records"))
