@@ -20,6 +20,8 @@ So one run and many runs share one code path, and a re-run is idempotent.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -195,13 +197,15 @@ def insert_measures(stored: DataFrame, runs: DataFrame, key_offset: int | None =
 
 # -------------------------------------------------------------------- facts
 
-def fact_candidates(runs: DataFrame, dim_hospital: DataFrame, dim_diagnosis: DataFrame) -> DataFrame:
+def fact_candidates(runs: DataFrame, dim_hospital: DataFrame, dim_diagnosis: DataFrame,
+                    waited: bool = False) -> DataFrame:
     """Scored measure rows resolved to keys, with the derived KPI columns.
 
     A row resolves when its provider and measure ids (exact text) are in the
     dimensions as they stood after its run: the dimension row was created at
-    or before the row's run.  ``fetched_at`` and ``run_ts`` are kept for the
-    guards and audits and dropped on write.
+    or before the row's run.  With ``waited`` a row that came before its
+    hospital resolves too, and loads when the hospital does.  ``fetched_at``
+    and ``run_ts`` are kept for the guards and audits and dropped on write.
     """
     los = parse_number(F.col("LOS_DAYS")) if "LOS_DAYS" in runs.columns else F.lit(None).cast("double")
     rows = runs.where(F.col("SCORE").isNotNull()).select(
@@ -220,7 +224,7 @@ def fact_candidates(runs: DataFrame, dim_hospital: DataFrame, dim_diagnosis: Dat
         "measure_id", "diagnosis_key", "category",
         F.col("measure_name").alias("_dx_name"), F.col("created_at").alias("_d_created"))
     resolved = (
-        rows.join(hosp, "provider_id").where(F.col("_h_created") <= F.col("run_ts"))
+        rows.join(hosp, "provider_id").where(F.lit(waited) | (F.col("_h_created") <= F.col("run_ts")))
         .join(diag, "measure_id").where(F.col("_d_created") <= F.col("run_ts"))
     )
     return resolved.select(
@@ -232,11 +236,40 @@ def fact_candidates(runs: DataFrame, dim_hospital: DataFrame, dim_diagnosis: Dat
         F.when(is_cauti(F.col("_dx_name")), F.col("score")).alias("cauti_index"),
         F.col("sample_size").alias("encounter_volume"),
         "period_start", "period_end",
-        F.col("run_ts").alias("loaded_at"),
+        (F.greatest("run_ts", "_h_created") if waited else F.col("run_ts")).alias("loaded_at"),
         "fetched_at", "run_ts",
     )
 
 
+def unresolved_measures(runs: DataFrame, dim_hospital: DataFrame, dim_diagnosis: DataFrame) -> DataFrame:
+    """Scored measure rows whose hospital or measure is not in the dimensions, as they came."""
+    hosp = dim_hospital.select(F.col("provider_id").alias("PROVIDER_ID"), F.lit(True).alias("_hospital"))
+    diag = dim_diagnosis.select(F.col("measure_id").alias("MEASURE_ID"), F.lit(True).alias("_measure"))
+    joined = runs.where(F.col("SCORE").isNotNull()).join(hosp, "PROVIDER_ID", "left").join(diag, "MEASURE_ID", "left")
+    return joined.where("_hospital is null or _measure is null").select(*runs.columns)
+
+
+def discarded_scores(candidates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Scores that the guard refused although their key holds no such score, beside the stored ones.
+
+    ``candidates`` are the resolved rows of a load, ``facts`` the fact table
+    after it.  Both are reduced to one row per key and score before they meet,
+    so a key with many rows or restatements costs no more than its scores.
+    """
+    key = ["provider_id", "measure_id", "period_start"]
+    delivered = candidates.groupBy(*key, "score").agg(
+        F.count("*").alias("deliveries"), F.to_date(F.min("run_ts")).alias("first_delivered"), F.to_date(F.max("run_ts")).alias("last_delivered"))
+    stored = facts.groupBy(*key, "score").agg(F.count("*").alias("facts"))
+    stored_keys = stored.groupBy(*key).agg(F.sum("facts").alias("stored_facts"), F.min("score").alias("lowest_stored"), F.max("score").alias("highest_stored"))
+
+    def same_key(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+        return reduce(and_, (left[c].eqNullSafe(right[c]) for c in columns))
+
+    refused = delivered.join(stored, same_key(delivered, stored, [*key, "score"]), "left_anti")
+    out = refused.join(stored_keys, same_key(refused, stored_keys, key))
+    return out.select(*(refused[c] for c in refused.columns), "stored_facts", "lowest_stored", "highest_stored")
+
+
 GUARD_KEYS = ["hospital_key", "diagnosis_key", "period_start"]
 
 

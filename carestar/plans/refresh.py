@@ -29,7 +29,6 @@ from carestar.plans.kpis import VIEWS
 from carestar.plans.model import CALENDAR_END, Star, build_dim_date
 from carestar.plans.quality import GateThresholds, quality_gate
 from carestar.plans.warehouse import Warehouse
-from carestar.functions.calendar import parse_mdy
 from carestar.sources.feeds import clean_hospital_feed, clean_measure_feed
 
 STEPS = ("land", "dim_hospital", "dim_diagnosis", "facts", "views", "gate")
@@ -52,6 +51,7 @@ class RefreshResult:
 
     runs: DataFrame | None = None
     appended: DataFrame | None = None
+    candidates: DataFrame | None = None  # the resolved rows that the fact guard chose from
     steps_done: list[str] = field(default_factory=list)
     step_rows: dict[str, int] = field(default_factory=dict)
 
@@ -76,12 +76,16 @@ def _per_run(df: DataFrame, ts: str, out: str) -> DataFrame:
 def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_clean: DataFrame,
                               as_of: str | None = None, null_safe: bool = True,
                               stop_after: str | None = None, result: RefreshResult | None = None,
-                              batch_label: str = "batch", count_steps: bool = False) -> RefreshResult:
+                              batch_label: str = "batch", count_steps: bool = False,
+                              replay: bool = False) -> RefreshResult:
     """Upsert hospitals, insert measures, then append guarded facts.
 
     With ``as_of`` all rows form one snapshot run at that time; otherwise
     each fetch day is a run.  With ``count_steps`` the rows affected per step
     are counted (ids inserted or matched, ids inserted, facts appended).
+
+    With ``replay`` scored rows that do not resolve wait in the quarantine and
+    load with the batch that brings their hospital.
     """
     result = result or RefreshResult()
     h_runs = loads.tag_runs(hospital_clean, as_of)
@@ -105,35 +109,58 @@ def load_dimensions_and_facts(wh: Warehouse, hospital_clean: DataFrame, measure_
     if stop_after == "dim_diagnosis":
         return result
 
-    candidates = loads.fact_candidates(m_runs, dim_h, dim_d)
-    stored_f = stored_facts_for(wh, m_runs)
+    if replay:
+        m_runs = m_runs.unionByName(waiting_measures(wh, m_runs))
+    # Written once, as the guard reads the resolved rows twice.
+    candidates = wh.append("staging", "fact_candidates", loads.fact_candidates(m_runs, dim_h, dim_d, waited=replay), batch_label)
+    stored_f = stored_facts_for(wh, candidates)
     new = loads.guard_new_facts(candidates, stored_f, null_safe=null_safe, single_run=as_of is not None)
     keyed = loads.with_fact_keys(new, wh.max_key("analytics", "fact_encounters", "encounter_key"))
-    appended = wh.append("analytics", "fact_encounters", fact_partitions(loads.fact_rows(keyed)),
+    facts = keyed.select(*schemas.FACT_COLUMNS, F.col("run_ts").alias("delivered_at")) if replay else loads.fact_rows(keyed)
+    appended = wh.append("analytics", "fact_encounters", fact_partitions(facts),
                          batch_label, partition_by=("period_year",)).drop("period_year")
+    if replay:
+        # Released only after their facts are stored: a stop in between repeats the guard, not the rows.
+        wh.replace("quarantine", "waiting_measures", loads.unresolved_measures(m_runs, dim_h, dim_d))
     wh.record_max_key("fact_encounters", "encounter_key", appended)
     result.steps_done.append("facts")
-    result.appended = appended
+    result.appended, result.candidates = appended, candidates
     if count_steps:
         result.step_rows["fact_encounters"] = appended.count()
     return result
 
 
+def waiting_measures(wh: Warehouse, measure_runs: DataFrame) -> DataFrame:
+    """Measure rows of earlier loads that still wait, except of the runs that this batch delivers again."""
+    if not wh.has("quarantine", "waiting_measures"):
+        return loads.empty(wh.spark, measure_runs.schema)
+    waiting = wh.read("quarantine", "waiting_measures")
+    return waiting.join(measure_runs.select("run_ts").distinct(), "run_ts", "left_anti").select(*measure_runs.columns)
+
+
+def recovered_facts(wh: Warehouse) -> DataFrame:
+    """Facts that waited for their hospital: ``delivered_on`` is when the row came, ``loaded_on`` when the hospital did."""
+    schema = T.StructType([*schemas.FACT_ENCOUNTERS, T.StructField("delivered_at", T.TimestampNTZType())])
+    facts = wh.read_appended("analytics", "fact_encounters", schema)
+    return facts.where("delivered_at < loaded_at").select(
+        "provider_id", "measure_id", "period_start", "score", "sample_size",
+        F.to_date("delivered_at").alias("delivered_on"), F.to_date("loaded_at").alias("loaded_on"))
+
+
 def fact_partitions(facts: DataFrame) -> DataFrame:
     """Add the storage partition of a fact: the year of its period start."""
     return facts.withColumn("period_year", F.year("period_start"))
 
 
-def stored_facts_for(wh: Warehouse, measure_runs: DataFrame) -> DataFrame:
-    """Stored facts that can share a guard key with a batch of measure rows.
+def stored_facts_for(wh: Warehouse, candidates: DataFrame) -> DataFrame:
+    """Stored facts that can share a guard key with a batch of resolved rows.
 
     A key includes the period start, so only the partitions of the batch's
     period years (and undated facts) can match; the rest of the history is
-    never read.  The years come from the batch's start dates: a handful of
+    never read.  The years come from the batch's period starts: a handful of
     values, found with one narrow aggregate.
     """
-    start_year = F.year(parse_mdy(F.col("START_DATE")))
-    years = [r[0] for r in measure_runs.select(start_year.alias("y")).distinct().collect() if r[0] is not None]
+    years = [r[0] for r in candidates.select(F.year("period_start").alias("y")).distinct().collect() if r[0] is not None]
     scope = F.col("period_year").isNull()
     if years:
         scope = scope | F.col("period_year").isin(*years)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import approx, audits, dashboard, kpis, loads, quality, refresh
+from carestar.plans import approx, audits, dashboard, kpis, loads, quality, refresh, secured
 from carestar.plans.model import (
     Star,
     build_star,
@@ -179,15 +179,14 @@ def unmatched_measure_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ incremental
 
-def _incremental(spark: SparkSession, folder: str, null_safe: bool) -> Warehouse:
+def _incremental(spark: SparkSession, folder: str, null_safe: bool = True, replay: bool = False) -> tuple[Warehouse, refresh.RefreshResult]:
     """Land both feeds, then load every fetch day; the loads read the landed tables."""
     h, m = _feeds(spark, folder)
     wh = Warehouse(spark, new_run_folder(spark, "incremental"))
     refresh.create_tables(wh)
     landed = refresh.land_raw_feeds(wh, h, m)
-    refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"],
-                                      null_safe=null_safe)
-    return wh
+    return wh, refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"],
+                                                 null_safe=null_safe, replay=replay)
 
 
 def dim_hospital_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,16 +211,28 @@ def dim_diagnosis_insert_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after loading every fetch day with the null-safe guard."""
-    wh = _incremental(spark, folder, null_safe=True)
+    wh, _ = _incremental(spark, folder)
     return wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS)
 
 
 def fact_incremental_strict_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table after one pass with the guard that never matches an undated fact."""
-    wh = _incremental(spark, folder, null_safe=False)
+    wh, _ = _incremental(spark, folder, null_safe=False)
     return wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS)
 
 
+def discarded_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores that the daily fact loads refused because their key was stored with others."""
+    wh, load = _incremental(spark, folder)
+    return loads.discarded_scores(load.candidates, wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS))
+
+
+def late_hospital_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts of measure rows that came before their hospital, loaded once it was delivered."""
+    wh, _ = _incremental(spark, folder, replay=True)
+    return refresh.recovered_facts(wh)
+
+
 def transform_star(spark: SparkSession, folder: str) -> DataFrame:
     """One snapshot run of hospital upsert, measure insert and guarded fact append."""
     h, m = _feeds(spark, folder)
@@ -305,6 +316,13 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def secured_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """After the daily loads, write every user's dashboard datasets and count their rows."""
+    wh, _ = _incremental(spark, folder)
+    secured.refresh_secured(wh, refresh.current_star(wh), read_table(spark, folder, "region_grants"))
+    return secured.secured_report(wh)
+
+
 # ---------------------------------------------------------------- reports
 
 def readmission_yoy(spark: SparkSession, folder: str) -> DataFrame:

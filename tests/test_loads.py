@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.plans import loads
-from carestar.plans.refresh import load_dimensions_and_facts
+from carestar.plans.refresh import load_dimensions_and_facts, recovered_facts
 from carestar.plans.warehouse import Warehouse, new_run_folder
 from carestar.sources.feeds import clean_hospital_feed, clean_measure_feed
 from feeds import DAY1, hospital, hospital_feed, measure, measure_feed
@@ -149,3 +149,47 @@ def test_rerun_adds_nothing(spark, small):
     again = load_dimensions_and_facts(wh, clean_hospital_feed(h), clean_measure_feed(m), count_steps=True)
     assert again.step_rows["fact_encounters"] == 0 and len(facts(wh)) == n
     assert sorted(tuple(r) for r in wh.read("analytics", "dim_hospital", schemas.DIM_HOSPITAL).collect()) == dims
+
+
+def fact_content(wh):
+    """Facts without generated keys and load times, and with their hospital's id."""
+    return sorted(str([v for k, v in r.asDict().items() if not k.endswith("_key") and k != "loaded_at"] + [r["date_key"]]) for r in facts(wh))
+
+
+def test_rows_wait_for_their_hospital(spark):
+    days = [DAY1 + dt.timedelta(k) for k in range(5)]
+    hospitals = [hospital("1", "Known", fetched_at=days[0]), hospital("2", "Late", fetched_at=days[3])]
+    measures = [
+        measure("2", "M1", "Readmission", 10, "01/01/2020", fetched_at=days[0]),
+        measure("2", "M1", "Readmission", 11, "01/01/2020", fetched_at=days[0]),  # repeats within a day all load
+        measure("2", "M1", "Readmission", 12, "01/01/2020", fetched_at=days[1]),  # restated
+        measure("2", "M1", "Readmission", 13, "unknown", fetched_at=days[2]),
+        measure("2", "M1", "Readmission", 14, "unknown", fetched_at=days[3]),
+        measure("2", "M2", "CAUTI", 15, "01/01/2020", fetched_at=days[4]),
+        measure("1", "M1", "Readmission", 16, "01/01/2020", fetched_at=days[1]),
+        measure("3", "M1", "Readmission", 17, "01/01/2020", fetched_at=days[1]),  # never delivered
+        measure("2", None, "Readmission", 18, "01/01/2020", fetched_at=days[1]),
+    ]
+    at_once, daily, known = warehouse(spark), warehouse(spark), warehouse(spark)
+    load(at_once, spark, hospitals, measures, replay=True)
+    for batch in (days[:1], days[1:3], days[1:3], days[3:]):  # one comes again
+        load(daily, spark, [h for h in hospitals if h["fetched_at"] in batch], [m for m in measures if m["fetched_at"] in batch], replay=True)
+    load(known, spark, [h | {"fetched_at": days[0]} for h in hospitals], measures)
+    assert fact_content(at_once) == fact_content(daily) == fact_content(known)
+    for wh in (at_once, daily):
+        recovered = [(r["score"], (r["delivered_on"] - DAY1.date()).days, (r["loaded_on"] - DAY1.date()).days) for r in recovered_facts(wh).collect()]
+        assert sorted(recovered) == [(10.0, 0, 3), (11.0, 0, 3), (13.0, 2, 3)]
+        waiting = wh.read("quarantine", "waiting_measures").collect()
+        assert sorted(r["SCORE"] for r in waiting) == [17.0, 18.0]
+
+
+def test_discarded_scores_are_listed_beside_the_stored_ones(spark):
+    wh = warehouse(spark)
+    deliveries = [(DAY1, "12.50"), (DAY1, "13"), (DAY2, "12.5"), (DAY2, "9"), (DAY3, "9.0"), (DAY3, "9")]
+    rows = [measure("1", "M1", "Readmission", score, "unknown", fetched_at=day) for day, score in deliveries]
+    done = load(wh, spark, [hospital("1", "H")], rows)
+    listed = lambda load: [tuple(r)[3:] for r in loads.discarded_scores(load.candidates, wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS)).collect()]
+    assert listed(done) == [(9.0, 3, DAY2.date(), DAY3.date(), 2, 12.5, 13.0)]
+    # The next day's load compares with what is stored.
+    later = load(wh, spark, [], [measure("1", "M1", "Readmission", score, "unknown", fetched_at=DAY3 + dt.timedelta(1)) for score in ("13.0", "14")])
+    assert listed(later) == [(14.0, 1, DAY3.date() + dt.timedelta(1), DAY3.date() + dt.timedelta(1), 2, 12.5, 13.0)]
