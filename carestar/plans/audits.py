@@ -8,7 +8,7 @@ duplicated fact keys, measure-name drift and late deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from carestar.functions.calendar import parse_mdy
 from carestar.functions.classify import category_of, region_of
 from carestar.functions.cleaning import SENTINELS, is_number, normalized_header_col
 from carestar.plans import loads
-from carestar.sources.pages import record_keys
+from carestar.sources.pages import quarantined_pages, record_keys
 
 
 def sentinel_profile(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -41,11 +41,15 @@ def sentinel_profile(feeds: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _is_junk(value: Column) -> Column:
+    """Whether a cell of a numeric column is neither a sentinel nor a number."""
+    return value.isNotNull() & ~value.isin(*SENTINELS) & ~is_number(value)
+
+
 def score_parse_audit(measures_raw: DataFrame, columns: tuple[str, ...] = ("score", "sample")) -> DataFrame:
     """Raw texts of the numeric columns that are not sentinels and not numbers."""
     long = measures_raw.select(*columns).unpivot([], list(columns), "column_name", "raw_value")
-    v = F.col("raw_value")
-    bad = long.where(v.isNotNull() & ~v.isin(*SENTINELS) & ~is_number(v))
+    bad = long.where(_is_junk(F.col("raw_value")))
     return bad.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -148,3 +152,20 @@ def late_arrivals(clean_measures: DataFrame, late_after_days: int = 365) -> Data
         F.max("lag_days").cast("int").alias("max_lag_days"),
         F.avg("lag_days").alias("mean_lag_days"),
     )
+
+
+def quarantine_summary(parsed_pages: DataFrame, unmatched: DataFrame, measures_raw: DataFrame) -> DataFrame:
+    """What the loads set aside, counted per source, reason and fetch date.
+
+    A row can count under two sources, or under both numbers that fail to parse.
+    """
+    refused = F.when(F.col("http_status") != 200, "refused").otherwise("unreadable")
+    numbers = measures_raw.select("fetched_at", "score", "sample").unpivot(["fetched_at"], ["score", "sample"], "reason", "_value")
+    parts = {
+        "pages": quarantined_pages(parsed_pages).select("fetched_at", refused.alias("reason")),
+        "unmatched_measures": unmatched.select("fetched_at", "reason"),
+        "unparsed_numbers": numbers.where(_is_junk(F.col("_value"))).select("fetched_at", "reason"),
+    }
+    counts = [rows.groupBy(F.lit(source).alias("source"), "reason", F.to_date("fetched_at").alias("fetch_date")).agg(F.count("*").alias("quarantined"))
+              for source, rows in parts.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])

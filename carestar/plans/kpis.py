@@ -205,3 +205,20 @@ def fiscal_quarter_volume(star: Star) -> DataFrame:
         .groupBy("region", "fiscal_year", "fiscal_quarter")
         .agg(F.sum("encounter_volume").alias("total_encounters"), F.avg("score").alias("avg_quality_score"))
     )
+
+
+def readmission_excess(star: Star) -> DataFrame:
+    """Readmissions of each hospital and year against those expected at the national rates of its measures.
+
+    Repeated facts count, and so do days outside the calendar.  Facts are
+    reduced to one row per hospital, measure and year, from which both the
+    national rates and the hospitals' sums follow.
+    """
+    facts = star.fact.where("readmission_rate is not null and sample_size > 0")
+    year = F.floor(F.col("date_key") / 10_000).cast("int").alias("year")
+    parts = facts.groupBy("provider_id", "measure_id", year).agg(
+        F.sum("sample_size").alias("cases"), F.sum(F.col("readmission_rate") * F.col("sample_size")).alias("readmissions"))
+    national = parts.groupBy("measure_id", "year").agg((F.sum("readmissions") / F.sum("cases")).alias("rate"))
+    sums = parts.join(national, ["measure_id", "year"]).groupBy("provider_id", "year").agg(
+        F.sum("cases").alias("cases"), F.sum("readmissions").alias("readmissions"), F.sum(F.col("cases") * F.col("rate")).alias("expected_readmissions"))
+    return sums.withColumn("excess_ratio", F.try_divide("readmissions", "expected_readmissions"))

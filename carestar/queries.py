@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import approx, audits, dashboard, kpis, loads, quality, refresh, secured
+from carestar.plans import approx, audits, dashboard, history, kpis, loads, profiles, quality, refresh, secured, twins
 from carestar.plans.model import (
     Star,
     build_star,
@@ -445,3 +445,51 @@ def fiscal_quarter_volume(spark: SparkSession, folder: str) -> DataFrame:
 def hospital_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every hospital attribute that a later daily delivery overwrote, with old and new value."""
     return loads.hospital_changes(loads.tag_runs(_clean_hospitals(read_table(spark, folder, "hospital_general"))))
+
+
+def readmission_excess(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmissions per hospital and year against those expected at national rates."""
+    return kpis.readmission_excess(star_of(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count unusable pages, unmatched measure rows and unparsable numbers per reason and day."""
+    pages = page_scan.parse_pages(read_table(spark, folder, "feed_pages"))
+    return audits.quarantine_summary(pages, unmatched_measure_rows(spark, folder), read_table(spark, folder, "complications_deaths"))
+
+
+def pages_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star from the landed pages alone and return its volume view.
+
+    The records of both datasets replace the raw tables as one snapshot; the
+    rows of every step go to ``ops/step_rows``.
+    """
+    wh, rows, _ = _land_pages(spark, folder)
+    refresh.create_tables(wh)
+    rows = rows.withColumn("FETCHED_AT", F.lit(None).cast("timestamp_ntz"))
+    raw = {name: wh.replace("raw", name, rows.where(F.col("dataset") == name)) for name in ("hospital_general", "complications_deaths")}
+    load = refresh.load_dimensions_and_facts(wh, raw["hospital_general"], raw["complications_deaths"], as_of=loads.AS_OF, count_steps=True)
+    wh.append("ops", "step_rows", spark.createDataFrame(list(load.step_rows.items()), "step string, rows_affected long"), "pages")
+    return refresh.publish_views(refresh.current_star(wh))["vw_encounter_volume"]
+
+
+def region_period_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Store monthly summaries of the facts and merge them to quarters and years."""
+    wh = Warehouse(spark, new_run_folder(spark, "profiles"))
+    return profiles.region_period_profile(wh.replace("analytics", "monthly_summaries", profiles.monthly_summaries(star_of(spark, folder))))
+
+
+def volume_by_past_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every hospital's history and report encounters by the region of the time."""
+    wh, _ = _incremental(spark, folder)
+    runs = loads.tag_runs(wh.read("raw", "hospital_general"))
+    stored = wh.replace("analytics", "hospital_history", history.hospital_history(runs))
+    return history.volume_by_past_region(wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS), stored)
+
+
+def hospital_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospitals of the arrival stream that are registered under several ids or spellings."""
+    wh = Warehouse(spark, new_run_folder(spark, "twins"))
+    runs = loads.tag_runs(_clean_hospitals(read_table(spark, folder, "hospital_arrivals").drop("arrival_id", "arrived_at")))
+    stored = wh.replace("analytics", "dim_hospital", loads.upsert_hospitals(loads.empty(spark, schemas.DIM_HOSPITAL), runs, key_offset=0).dimension)
+    return twins.hospital_twins(stored, lambda df: wh.replace("staging", "twins", df))
