@@ -11,9 +11,11 @@ shifts that the wanted similarity allows.
 Texts with the same words are one text throughout.  In a bucket of up to
 ``SMALL_BUCKET`` texts all are compared.  In larger ones each text is compared
 with the bucket's hubs, the texts that meet most others over all sketches (the
-original of a family of copies is one).  The other texts of large buckets get
-finer sketches and meet again, with new hubs each pass until every text has met
-all others of its buckets.  Only texts that links already join are not compared.
+original of a family of copies is one).  What links do not join then mostly
+shares a passage that many texts hold.  These texts meet again by their rarest
+shingles: of ``n``, the ``n - ceil(0.8 n) + 1`` rarest are enough, as two texts
+of similarity 0.8 must share one of them.  So no link is lost, and texts with
+nothing but a common passage in common do not meet.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.benchmark_leaks import words_of
@@ -31,10 +33,9 @@ from carestar.llm.tables import saved, text_or_empty
 
 WORDS_PER_SHINGLE = 5
 SKETCHES, SHINGLES_PER_SKETCH = 16, 4  # at similarity 0.8, 2 pairs in 10,000 share no sketch
-FINE_SKETCHES, SHINGLES_PER_FINE_SKETCH = 64, 8  # the same for large buckets: fewer chance meetings
 SMALL_BUCKET = 16
 ROWS_AT_ONCE = 500
-HUBS = 4
+HUBS = 2
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 HALF = np.uint64(32)
 
@@ -114,11 +115,19 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return length / (total - length)
 
 
+def _word_hashes(text_col: str) -> Column:
+    return F.transform(words_of(text_or_empty(text_col)), lambda w: F.xxhash64(w))
+
+
+def _words_id(words: Column) -> Column:
+    """Identity of a text's words; NULL if it has none."""
+    return F.when(F.size(words) > 0, F.xxhash64(F.size(words), words, F.hash(words)))
+
+
 def _hashed_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: id, word hashes, and ``text``, the identity of its words."""
-    rows = docs.select(F.col(id_col).alias("id"), words_of(text_or_empty(text_col)).alias("words"))
-    rows = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-    return rows.select("id", "words", F.when(F.size("words") > 0, F.xxhash64(F.size("words"), "words", F.hash("words"))).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), _word_hashes(text_col).alias("words"))
+    return rows.select("id", "words", _words_id(F.col("words")).alias("text"))
 
 
 def _by_text(rows: DataFrame, column: str, schema: str, what: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -162,7 +171,12 @@ def _unsettled(members: DataFrame, parts: DataFrame | None) -> DataFrame:
     return saved(members.join(saved(sizes, "near-buckets"), "bucket"), "near-members")
 
 
-def _candidates(held: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+def _long_enough(a: str, b: str, threshold: float) -> Column:
+    """Whether two numbers of shingles are close enough for the texts to be linked."""
+    return F.least(a, b) >= threshold * F.greatest(a, b) - 1e-9
+
+
+def _candidates(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs to compare, and the rows of large buckets that are left for later."""
     small = held.where(F.col("size") <= SMALL_BUCKET)
     side = lambda name: small.select("bucket", F.col("text").alias(name), F.col("part").alias(f"{name}_part"))
@@ -174,13 +188,31 @@ def _candidates(held: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
     # Spark keeps the first few rows of each bucket before it shuffles them.
     first = Window.partitionBy("bucket").orderBy("alike", F.desc("met"), "text")
     chosen = saved(large.join(met, "text").join(alike, ["bucket", "part"]).withColumn("place", F.row_number().over(first))
-                   .where(F.col("place") <= hubs).select("bucket", F.col("text").alias("hub"), F.col("part").alias("hub_part")), "near-hubs")
+                   .where(F.col("place") <= HUBS).select("bucket", F.col("text").alias("hub"), F.col("part").alias("hub_part")), "near-hubs")
     starred = large.join(chosen, "bucket").where("part != hub_part")
     pairs = outright.select("a", "b").unionByName(starred.select(F.least("hub", "text").alias("a"), F.greatest("hub", "text").alias("b")))
     rest = large.join(chosen.select("bucket", F.col("hub").alias("text")), ["bucket", "text"], "left_anti").select("bucket", "text")
     return pairs.distinct(), rest
 
 
+def _rarest_in_common(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts (``a``, ``b``) of different components that can reach ``threshold``.
+
+    ``texts`` has ``text``, ``part`` and ``shingles``.  Shingles that one text
+    alone holds come first in the order of rarity and can't be shared, so they
+    only use up places.
+    """
+    held = saved(texts.select("text", "part", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "held-shingles")
+    often = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    of_text = Window.partitionBy("text")
+    place = F.row_number().over(of_text.orderBy("texts", "shingle")) + F.col("n") - F.count("*").over(of_text)
+    enough = F.col("n") - F.ceil(threshold * F.col("n") - 1e-9) + 1
+    keys = saved(held.join(often, "shingle").withColumn("place", place).where(F.col("place") <= enough).select("shingle", "text", "part", "n"), "rarest-shingles")
+    side = lambda name: keys.select("shingle", F.col("text").alias(name), F.col("part").alias(f"{name}_part"), F.col("n").alias(f"{name}_n"))
+    return (side("a").join(side("b"), "shingle").where("a < b and a_part != b_part").where(_long_enough("a_n", "b_n", threshold))
+            .select("a", "b").distinct())
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Smallest vertex of each connected component: ``vertex``, ``root``, for the vertices of ``edges`` (``a``, ``b``)."""
     both = saved(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
@@ -197,55 +229,68 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Class of near copies of every row: id, ``class_id`` (its smallest id) and ``class_size``.
+    """Class of near copies of every row: id, ``class_id`` (its smallest id), ``class_size``, ``kept`` and ``words_id``.
 
     Two texts are linked if at least ``threshold`` of their five-word shingles
     align; links make classes.  Case and punctuation don't count; texts of
     fewer than five words match only the same words.  A text without words
-    (NULL, empty) is a class of its own.  Rows with equal ids are one
-    document; a NULL id is a value like others.  An empty table gives no rows.
+    (NULL, empty) is a class of its own.  ``kept`` marks the row that names its
+    class, ``words_id`` tells texts with different words apart, for tables whose
+    ids repeat.  A NULL id names a class only if all its ids are NULL.  An empty
+    table gives no rows.
     """
     words = _hashed_words(docs, id_col, text_col)
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = saved(_by_text(words, "sketches", f"id {kind}, text long, sketches array<long>",
+    rows = saved(_by_text(words.withColumn("length", F.greatest(F.size("words") - WORDS_PER_SHINGLE + 1, F.lit(1))), "sketches",
+                          f"id {kind}, text long, length int, sketches array<long>",
                           lambda x: order_sketches(x, SKETCHES, SHINGLES_PER_SKETCH)), "sketches")
     texts = saved(rows.where("text is not null").groupBy("text").agg(
-        F.first("sketches").alias("sketches"), F.min("id").alias("first_id"), F.count("*").alias("copies")), "near-texts")
-
-    def of_texts(some: DataFrame, column: str, what: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """What a function makes of the shingles of ``some`` texts, once for each."""
-        once = words.join(some, "text", "left_semi").select("text", "words").dropDuplicates(["text"])
-        return saved(_by_text(once, column, f"text long, {column} array<long>", what), f"near-{column}")
-
-    def in_buckets(sketched: DataFrame) -> DataFrame:
-        return (sketched.select("text", F.posexplode("sketches").alias("k", "sketch"))
-                .select(F.xxhash64("k", "sketch").alias("bucket"), "text"))
-
-    links = compared = parts = None
-    hubs, fine, held = HUBS, False, _unsettled(in_buckets(texts), None)
-    while not held.isEmpty():
-        pairs, rest = _candidates(held, hubs)
-        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "near-pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        shingles = of_texts(pairs.select(F.explode(F.array("a", "b")).alias("text")), "shingles", lambda x: x.view(np.int64))
-        found = saved(_verified(pairs, shingles, threshold), "near-links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            parts = connected(links)
-        held = _unsettled(rest, parts)
-        if fine:
-            hubs *= 2
-        elif not held.isEmpty():  # what large buckets leave open goes into finer ones
-            fine, sketched = True, of_texts(held.select("text"), "sketches", lambda x: order_sketches(x, FINE_SKETCHES, SHINGLES_PER_FINE_SKETCH))
-            held = _unsettled(in_buckets(sketched), parts)
-    classes = texts.select("text", "first_id", "copies")
-    if parts is not None:
-        classes = classes.join(parts.withColumnRenamed("vertex", "text"), "text", "left")
-    else:
-        classes = classes.withColumn("root", F.lit(None).cast("long"))
-    classes = classes.withColumn("root", F.coalesce("root", "text"))
-    merged = saved(classes.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")), "near-classes")
-    named = saved(classes.select("text", "root").join(merged, "root").drop("root"), "near-named")
-    alone = rows.where("text is null").select("id", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
-    return (rows.join(named, "text").select("id", "class_id", "class_size").unionByName(alone)
-            .withColumnRenamed("id", id_col))
+        F.first("sketches").alias("sketches"), F.first("length").alias("length"), F.min("id").alias("first_id"), F.count("*").alias("copies")), "near-texts")
+
+    def shingles_of(some: DataFrame) -> DataFrame:
+        """``shingles`` of ``some`` texts, once for each."""
+        wanted = saved(some.distinct(), "wanted-texts")  # its size is then known, and small ones spare the words a shuffle
+        once = words.join(wanted, "text", "left_semi").select("text", "words").dropDuplicates(["text"])
+        return saved(_by_text(once, "shingles", "text long, shingles array<long>", lambda x: x.view(np.int64)), "near-shingles")
+
+    def linked(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+        return saved(_verified(pairs, shingles, threshold), "near-links")
+
+    buckets = (texts.select("text", F.posexplode("sketches").alias("k", "sketch"))
+               .select(F.xxhash64("k", "sketch").alias("bucket"), "text"))
+    pairs, rest = _candidates(_unsettled(buckets, None))
+    lengths = texts.select("text", "length")
+    pairs = (pairs.join(lengths.select(F.col("text").alias("a"), F.col("length").alias("a_n")), "a")
+             .join(lengths.select(F.col("text").alias("b"), F.col("length").alias("b_n")), "b"))
+    pairs = saved(pairs.where(_long_enough("a_n", "b_n", threshold)).select("a", "b"), "near-pairs")
+    links = linked(pairs, shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("text"))))
+    parts = connected(links)
+    left = saved(_unsettled(rest, parts).select("text", "part").distinct(), "near-left")
+    if not left.isEmpty():
+        shingles = shingles_of(left.select("text"))
+        pairs = saved(_rarest_in_common(left.join(shingles, "text"), threshold).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        parts = connected(links.unionByName(linked(pairs, shingles)))
+    classes = (texts.select("text", F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "text").alias("first"), "copies")
+               .join(parts.withColumnRenamed("vertex", "text"), "text", "left").withColumn("root", F.coalesce("root", "text")))
+    merged = saved(classes.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size")), "near-classes")
+    named = saved(classes.select("text", "root").join(merged, "root").select(
+        "text", F.col("first.first_id").alias("class_id"), "class_size", (F.col("first.text") == F.col("text")).alias("kept")), "near-named")
+    kept = F.col("kept") & F.col("id").eqNullSafe(F.col("class_id"))
+    alone = rows.where("text is null").select("id", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "text")
+    return (rows.join(named, "text").select("id", "class_id", "class_size", kept.alias("kept"), "text").unionByName(alone)
+            .withColumnRenamed("id", id_col).withColumnRenamed("text", "words_id"))
+
+
+def without_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each class of near copies, with all columns of ``docs``.
+
+    The one with the smallest id stays, a NULL id only if there is no other.
+    Rows are told apart by id and words, so ids may repeat or be NULL; rows
+    that repeat both stay together.
+    """
+    dropped = saved(near_copies(docs, threshold, id_col, text_col).where("not kept").select(F.col(id_col).alias("_id"), F.col("words_id").alias("_words_id")).distinct(), "near-dropped")
+    same_id = docs[id_col].eqNullSafe(dropped["_id"])
+    # Only rows with the id of a dropped one need a look at their words.
+    looked_up = docs.join(dropped.select("_id").distinct(), same_id, "left_semi").withColumn("_own_words_id", _words_id(_word_hashes(text_col)))
+    left = looked_up.join(dropped, looked_up[id_col].eqNullSafe(dropped["_id"]) & (F.col("_own_words_id") == F.col("_words_id")), "left_anti")
+    return docs.join(dropped, same_id, "left_anti").unionByName(left.select(*docs.columns))

@@ -80,7 +80,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of every document, named by its smallest id."""
-    return near_copies(read_table(spark, folder, "documents"))
+    return near_copies(read_table(spark, folder, "documents")).select("doc_id", "class_id", "class_size")
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:

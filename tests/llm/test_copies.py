@@ -5,9 +5,10 @@ import random
 
 import pytest
 
+from carestar.llm import near_copies as near
 from carestar.llm.benchmark_leaks import find_leaks
 from carestar.llm.exact_copies import Copies
-from carestar.llm.near_copies import near_copies
+from carestar.llm.near_copies import near_copies, without_near_copies
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
 
@@ -91,6 +92,41 @@ def test_a_large_family_is_one_class(spark):
     assert {r["class_id"] for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
 
 
+def test_revisions_and_a_shared_passage_equal_brute_force(spark, monkeypatch):
+    """Revisions of one text, and others that share most of a passage with them but are no copies."""
+    dice, passage, texts = random.Random(12), prose(70, 120), {}
+    for i in range(500):
+        words = [*passage, *prose(71, 60)]
+        for _ in range(i % 4):
+            words[dice.randrange(len(words))] = f"new{i}"
+        texts[len(texts)] = words
+    for i in range(300):
+        texts[len(texts)] = [*passage, *prose(1000 + i // 2, 70)] + [f"end{i}"] * (i % 2)
+    compared = []
+    monkeypatch.setattr(near, "_verified", lambda pairs, *a, real=near._verified: compared.append(pairs.count()) or real(pairs, *a))
+    shingles = {i: frozenset(tuple(w[k:k + 5]) for k in range(len(w) - 4)) for i, w in texts.items()}
+    root = {i: i for i in texts}
+    for a, x in shingles.items():
+        for b, y in shingles.items():
+            if a < b and root[a] != root[b] and len(x & y) >= 0.8 * len(x | y):
+                old, new = sorted((root[a], root[b]), reverse=True)
+                root = {i: new if r == old else r for i, r in root.items()}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_copies(docs).collect()} == root
+    assert sum(compared) < 25 * len(texts)  # all pairs would be 400 for each text
+
+
+def test_rows_with_repeated_or_missing_ids_lose_no_text(spark):
+    text, long = prose(1, 60), " ".join(prose(5, 200_000))
+    near_text = " ".join([*text[:30], "new", *text[31:]])
+    rows = [(1, " ".join(text)), (2, near_text), (2, "a text of its own, under a repeated id"), (None, near_text), (None, "another one, without an id"),
+            (3, None), (3, ""), (4, long), (5, long + " end")]
+    docs = spark.createDataFrame([(i, t, True) for i, t in rows], "doc_id long, text string, kept boolean")
+    left = without_near_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in left.collect()))) == sorted(map(str, (rows[k] for k in (0, 2, 4, 5, 6, 7))))
+
+
 def test_leaks(spark):
     item, other = " ".join(prose(1, 30)), " ".join(prose(2, 12))
     items = spark.createDataFrame([(1, item), (2, other), (3, "too short"), (4, None)], "item_id long, text string")
