@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm.benchmark_leaks import find_leaks
 from carestar.llm.exact_copies import Copies
-from carestar.llm.near_copies import near_copies
+from carestar.llm.near_copies import without_near_copies
 from carestar.llm.packing import pack
 from carestar.llm.queries import WORD_END_ID, read_table, tokenizer_file, toxicity_model
 from carestar.llm.tables import saved
@@ -32,9 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each class of near copies."""
-    classes = near_copies(docs)
-    dropped = saved(classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct(), "near-dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
