@@ -208,13 +208,13 @@ def _rarest_in_common(texts: DataFrame, threshold: float) -> DataFrame:
     alone = F.col("n") - F.count("*").over(of_text)
     ranked = held.join(often, "shingle").withColumns({"rank": F.row_number().over(of_text.orderBy("texts", "shingle")), "after": alone})
     ranked = ranked.withColumn("after", F.col("n") - F.col("after") - F.col("rank"))  # shingles that follow in the order of rarity
-    keys = saved(ranked.where(F.col("after") >= F.ceil(threshold * F.col("n") - 1e-9) - 1).select("shingle", "text", "part", "n", "rank", "after"), "rarest-shingles")
-    side = lambda name: keys.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in ("text", "part", "n", "rank", "after")))
+    keys = saved(ranked.where(F.col("after") >= F.ceil(threshold * F.col("n") - 1e-9) - 1).select("shingle", "text", "part", "n", "after"), "rarest-shingles")
+    side = lambda name: keys.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in ("text", "part", "n", "after")))
     needed = threshold / (1 + threshold) * (F.col("a_n") + F.col("b_n")) - 1e-9
-    # What two texts share up to a common shingle and after it can't exceed what either has there.
+    # Two texts share no more than their first common shingle and what either has after it.
     after = F.least("a_after", "b_after")
-    met = side("a").join(side("b"), "shingle").where("a_text < b_text and a_part != b_part").where(F.least("a_rank", "b_rank") + after >= needed)
-    # After the last one that they share here, all before it are counted.
+    met = side("a").join(side("b"), "shingle").where("a_text < b_text and a_part != b_part").where(1 + after >= needed)
+    # The rows of a pair are its first common shingles, so what it shares besides comes after the last of them.
     pairs = met.groupBy(F.col("a_text").alias("a"), F.col("b_text").alias("b"), "a_n", "b_n").agg(F.count("*").alias("shared"), F.min(after).alias("after"))
     return pairs.where(F.col("shared") + F.col("after") >= needed).select("a", "b")
 
