@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import approx, audits, dashboard, history, kpis, loads, profiles, quality, refresh, secured, twins
+from carestar.plans import approx, audits, dashboard, history, kpis, loads, profiles, quality, refresh, secured, twins, view_upkeep
 from carestar.plans.model import (
     Star,
     build_star,
@@ -323,6 +323,12 @@ def secured_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return secured.secured_report(wh)
 
 
+def kpi_view_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """After the daily loads, store the four KPI views and list every change of the volume view."""
+    wh, _ = _incremental(spark, folder)
+    return view_upkeep.keep_views(wh, loads.tag_runs(wh.read("raw", "hospital_general")))["vw_encounter_volume"]
+
+
 # ---------------------------------------------------------------- reports
 
 def readmission_yoy(spark: SparkSession, folder: str) -> DataFrame:
