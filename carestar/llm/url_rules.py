@@ -2,9 +2,9 @@
 
 A rule names a host and a path; it fits that host, all its subdomains and all
 paths that start with its own.  Every URL is expanded into the expressions
-that could fit (each suffix of its host with each prefix of its path), these
-meet the rules on a short hash, and full digests settle the matches.  The
-longest fitting rule decides.
+that could fit (suffixes of its host with prefixes of its path, of the sizes
+that rules have), these meet the rules on a short hash, and full digests
+settle the matches.  The longest fitting rule decides.
 """
 
 from __future__ import annotations
@@ -43,13 +43,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow",
     listed = (rules.select("host", "path", "verdict", digest(F.col("host"), F.col("path")).alias("digest"))
               .select(F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_length"), "digest",
                       F.substring("digest", 1, SHORT_HASH_HEX).alias("short")))
-    # Path prefixes are needed only at the lengths that rules have: few, and never longer than the longest rule.
+    # Prefixes and suffixes are needed only at the sizes that rules have: few, and none larger than the largest rule.
     lengths = [r[0] for r in rules.select(F.length("path")).where("path is not null").distinct().collect()]
+    depths = [r[0] for r in rules.where("host is not null").select(F.size(F.split("host", r"\."))).distinct().collect()]
 
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size("labels")),
-                           lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))
-    targets = urls.where("host != ''").select("host", "path").distinct().withColumn("labels", labels)
+    suffixes = F.array_compact(F.array(*(F.when(F.col("labels") >= n, F.substring_index("host", ".", -n)) for n in depths),
+                                       F.lit(None).cast("string")))
+    targets = urls.where("host != ''").select("host", "path").distinct().withColumn("labels", F.size(F.split("host", r"\.")))
     prefixes = F.array_compact(F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths),
                                        F.lit(None).cast("string")))
     expressions = (targets.select("host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))

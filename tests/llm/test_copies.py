@@ -137,10 +137,34 @@ def test_leaks(spark):
             (4, " ".join(prose(7, 500))), (5, None), (6, "too short"), (None, f"{other} {item}"), (8, other), (8, other)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, item_id int")
     got = {(r["doc_id"], r["item_id"]): round(r["containment"], 2) for r in find_leaks(docs, items).collect()}
-    assert got == {(1, 1): 1.0, (2, 1): 0.81, (None, 1): 1.0, (None, 2): 1.0, (8, 2): 1.0}
+    assert got == {(1, 1): 1.0, (2, 1): 0.81, (None, 1): 1.0, (None, 2): 1.0, (8, 2): 1.0, (6, 3): 1.0}
     assert find_leaks(docs, items.limit(0)).isEmpty() and find_leaks(docs.limit(0), items).isEmpty()
 
 
+def test_short_and_unspaced_items_equal_brute_force(spark):
+    items = ["Why?", "two words", "one two three four", "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u5427", "\u732b", "?!", "", "a b a b a b a b"]
+    texts = ["He asked why.", "words two", "Two, words", "zero one two three four five", "one two three", "\u6211\u8bf4\u4eca\u5929\u5929\u6c14\u5f88\u597d\u5427\uff01",
+             "\u4eca\u5929\u5f88\u597d", "\u9ed1\u732b\u767d\u732b", "whys", "", None, "b a b a b a"]
+
+    def words(text):
+        spaced = "".join(f" {c} " if "\u4e00" <= c <= "\u9fff" else c if c.isalnum() else " " for c in (text or "").lower())
+        return spaced.split()
+
+    def runs(text, n):
+        w = words(text)
+        return {tuple(w[k:k + n]) for k in range(len(w) - n + 1)}
+
+    want = set()
+    for i, item in enumerate(items):
+        n = min(5, len(words(item)))
+        mine = runs(item, n) if n else set()
+        want |= {(d, i) for d, text in enumerate(texts) if mine and len(mine & runs(text, n)) >= 0.8 * len(mine)}
+    assert {i for _, i in want} == {0, 1, 2, 3, 4, 7}
+    got = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(none).isEmpty() and Copies(none).marks().isEmpty() and Copies(none).without_copies().isEmpty()
