@@ -91,16 +91,27 @@ def _telling(terms: dict[str, float], threshold: float, found: dict[str, int]) -
     return out
 
 
-def _runs(lines: Column, longest: int) -> Column:
-    """From each line on, as many lines as it takes to reach ``longest`` words; no line is empty."""
-    def from_line(line: Column, at: Column) -> Column:
-        after = F.slice(lines, at + 1, longest)
+def _holds(words: Column, some: set[str]) -> Column:
+    return F.exists(words, lambda w: w.isin(sorted(some)))
+
+
+def _blocks(lines: Column, longest: int) -> Column:
+    """The lines in overlapping blocks: ``longest`` lines that runs start from, and as many after them."""
+    return F.transform(F.sequence(F.lit(0), ((F.size(lines) - 1) / longest).cast("int")),
+                       lambda k: F.slice(lines, k * longest + 1, 2 * longest))
+
+
+def _runs(lines: Column, longest: int, first: set[str]) -> Column:
+    """From each line of a block that holds a word of ``first``, as many lines as it takes to reach ``longest`` words; no line is empty."""
+    def from_line(at: Column) -> Column:
+        after = F.slice(lines, at, longest)
         reach = F.aggregate(after, F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), lambda so_far, x: F.when(
             so_far["words"] < longest, F.struct((so_far["words"] + F.size(x)).alias("words"), (so_far["lines"] + 1).alias("lines"))
         ).otherwise(so_far))
         return F.slice(after, 1, reach["lines"])
 
-    return F.transform(lines, from_line)
+    starts = F.sequence(F.lit(1), F.least(F.size(lines), F.lit(longest)))
+    return F.transform(F.filter(starts, lambda at: _holds(F.get(lines, at - 1), first)), from_line)
 
 
 def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.75,
@@ -143,12 +154,16 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     noted = rows.where(F.arrays_overlap(words_of(F.col("text")), any_of(telling[False]))).select("path", is_license.alias("whole"), F.filter(
-        F.transform(F.split("text", r"[\r\n]+"), words_of), lambda x: F.size(x) > 0).alias("lines"))
-    noted = noted.select("path", "whole", F.lit(False).alias("full"), F.explode(_runs(F.col("lines"), longest)).alias("lines"))
+        F.transform(F.split("text", r"[\r\n]+"), words_of), lambda x: F.size(x) > 0).alias("lines")).where(F.size("lines") > 0)
+    of_notices = {w for _, words, full in known if not full for w in words}
+    # A long file is searched only around the words that tell a notice, and lines that repeat only once.
+    told = F.filter(_blocks(F.col("lines"), longest), lambda block: F.exists(block, lambda x: _holds(x, telling[False])))
+    noted = noted.select("path", "whole", F.explode(F.array_distinct(told)).alias("lines"))
+    noted = noted.select("path", "whole", F.lit(False).alias("full"), F.explode(_runs(F.col("lines"), longest, of_notices)).alias("lines"))
     complete = rows.where(is_license).select("path", F.lit(True).alias("whole"), F.lit(True).alias("full"),
                                              F.array(words_of(F.col("text"))).alias("lines"))
-    ours = any_of({w for _, words, full in known if not full for w in words})
-    close = noted.where(F.arrays_overlap(F.flatten("lines"), any_of(telling[False])) & F.arrays_overlap(F.get("lines", F.lit(0)), ours))
+    ours = any_of(of_notices)
+    close = noted.where(F.arrays_overlap(F.flatten("lines"), any_of(telling[False])))
     close = close.unionByName(complete.where(F.arrays_overlap(F.flatten("lines"), any_of(telling[True]))))
     block = F.sha2(F.concat_ws("\n", F.col("full").cast("string"), F.transform("lines", lambda x: F.array_join(x, " "))), 256)
     close = saved(close.withColumn("block", block), "licence-lines")

@@ -28,6 +28,22 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), rules).isEmpty() and judge_urls(pages, rules.limit(0)).where("rule is not null").isEmpty()
 
 
+def test_url_rules_equal_brute_force_also_for_long_hosts(spark):
+    rules = [("com", "/", "allow"), ("b.com", "/x/", "block"), ("a.b.com", "/", "allow"), ("a.b.com", "/x/y", "block"), ("com", "", "block"), (None, "/", "block")]
+    hosts = ["com", "b.com", "a.b.com", "c.a.b.com", "ab.com", ".com", "com.", "b.org", "n." * 20_000 + "b.com"]
+    urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/x", "/x/", "/x/y/z", "/X/" + "long/" * 5_000)]
+
+    def judged(url):
+        host, slash, path = url.removeprefix("http://").partition("/")
+        fits = [(len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules
+                if h and (host == h or host.endswith("." + h)) and (slash + path).startswith(p)]
+        return max(fits)[3:] if fits else (None, "allow")
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).orderBy("page_id").collect()
+    assert [(r["rule"], r["verdict"]) for r in got] == [judged(u) for u in urls]
+
+
 def test_licenses(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.py", "print(1)"), ("a/b/y.py", None), ("a/b/c/LICENSE.txt", "all rights"),
@@ -78,6 +94,13 @@ int main() { return draw(1); }"""
         "s/LICENSE": ("MIT", "licence file")}
 
 
+def test_long_files_of_one_word_lines(spark):
+    notice = "\n".join("Licensed under the Apache License, Version 2.0.".split())
+    files = [("same.txt", "license\n" * 600_000), ("late.txt", "a\nword\nof\nthe\nsea\n" * 200_000 + notice), ("split.txt", "sea\n" * 227 + notice + "\nsea" * 300)]
+    got = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"same.txt": None, "late.txt": "Apache-2.0", "split.txt": "Apache-2.0"}
+
+
 def test_a_common_word_does_not_hide_a_notice(spark):
     notice = "This toolkit is released under the MIT License."
     rows = [(f"{i}.txt", notice if i % 10 == 0 else "this toolkit is new" if i % 2 else "a poem") for i in range(2000)]
