@@ -21,8 +21,8 @@ from carestar.llm.tables import saved, text_or_empty
 WORDS_PER_SHINGLE = 5
 KEPT_HASHES = 6
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-# Scripts that are written without spaces between words.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Scripts that are written without spaces between words; all lie above U+0E00, which is quick to test first.
+UNSPACED = r"([\x{0E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 
 
 def words_of(text: Column) -> Column:
