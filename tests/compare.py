@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("hospital_general", "complications_deaths", "feed_pages", "region_grants")
+TABLES = ("hospital_general", "complications_deaths", "feed_pages", "region_grants", "hospital_arrivals", "measure_arrivals")
 # Generated surrogate keys: their values are open, so they are left out.
 OPEN_COLUMNS = {"hospital_key", "diagnosis_key", "encounter_key"}
 
