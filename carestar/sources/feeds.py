@@ -16,6 +16,10 @@ from carestar.functions.cleaning import normalize_header, null_sentinels, parse_
 NUMERIC_COLUMNS = ("SCORE", "SAMPLE")
 
 
+# A quoted line break can stand anywhere, so one task reads a CSV file whole.
+CSV_FILE_ROWS = 250_000
+
+
 class MissingColumnsError(ValueError):
     """A feed lacks columns that the loads read."""
 
@@ -95,10 +99,12 @@ def write_measure_csv(df: DataFrame, folder: str) -> None:
     """Write a measure feed as CSV files with a header, quoting where needed.
 
     Spark's CSV writer trims cell edges by default; that is switched off so
-    that text (measure names with extra spaces) survives the round trip.
+    that text (measure names with extra spaces) survives the round trip.  Files
+    hold at most ``CSV_FILE_ROWS`` rows, so that reading them stays parallel.
     """
     (
         df.write.mode("errorifexists")
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
