@@ -20,8 +20,6 @@ So one run and many runs share one code path, and a re-run is idempotent.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -253,21 +251,18 @@ def discarded_scores(candidates: DataFrame, facts: DataFrame) -> DataFrame:
     """Scores that the guard refused although their key holds no such score, beside the stored ones.
 
     ``candidates`` are the resolved rows of a load, ``facts`` the fact table
-    after it.  Both are reduced to one row per key and score before they meet,
-    so a key with many rows or restatements costs no more than its scores.
+    after it.  Both are reduced together to one row per key and score, so a key
+    with many rows or restatements costs no more than its scores.
     """
     key = ["provider_id", "measure_id", "period_start"]
-    delivered = candidates.groupBy(*key, "score").agg(
-        F.count("*").alias("deliveries"), F.to_date(F.min("run_ts")).alias("first_delivered"), F.to_date(F.max("run_ts")).alias("last_delivered"))
-    stored = facts.groupBy(*key, "score").agg(F.count("*").alias("facts"))
-    stored_keys = stored.groupBy(*key).agg(F.sum("facts").alias("stored_facts"), F.min("score").alias("lowest_stored"), F.max("score").alias("highest_stored"))
-
-    def same_key(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-        return reduce(and_, (left[c].eqNullSafe(right[c]) for c in columns))
-
-    refused = delivered.join(stored, same_key(delivered, stored, [*key, "score"]), "left_anti")
-    out = refused.join(stored_keys, same_key(refused, stored_keys, key))
-    return out.select(*(refused[c] for c in refused.columns), "stored_facts", "lowest_stored", "highest_stored")
+    not_delivered = F.lit(None).cast("timestamp_ntz").alias("run_ts")
+    rows = candidates.select(*key, "score", "run_ts").unionByName(facts.select(*key, "score", not_delivered))
+    scores = rows.groupBy(*key, "score").agg(
+        F.count("run_ts").alias("deliveries"), F.to_date(F.min("run_ts")).alias("first_delivered"), F.to_date(F.max("run_ts")).alias("last_delivered"),
+        F.count_if(F.col("run_ts").isNull()).alias("facts"))
+    of_key, stored = Window.partitionBy(*key), F.when(F.col("facts") > 0, F.col("score"))
+    beside = scores.withColumns({"stored_facts": F.sum("facts").over(of_key), "lowest_stored": F.min(stored).over(of_key), "highest_stored": F.max(stored).over(of_key)})
+    return beside.where("facts = 0 and stored_facts > 0").drop("facts")
 
 
 GUARD_KEYS = ["hospital_key", "diagnosis_key", "period_start"]

@@ -193,3 +193,10 @@ def test_discarded_scores_are_listed_beside_the_stored_ones(spark):
     # The next day's load compares with what is stored.
     later = load(wh, spark, [], [measure("1", "M1", "Readmission", score, "unknown", fetched_at=DAY3 + dt.timedelta(1)) for score in ("13.0", "14")])
     assert listed(later) == [(14.0, 1, DAY3.date() + dt.timedelta(1), DAY3.date() + dt.timedelta(1), 2, 12.5, 13.0)]
+
+
+def test_discarded_scores_meet_the_stored_ones_without_a_join(spark):
+    wh = warehouse(spark)
+    done = load(wh, spark, [hospital("1", "H")], [measure("1", "M1", "Readmission", "12", "01/01/2020", fetched_at=DAY1)])
+    listed = loads.discarded_scores(done.candidates, wh.read_appended("analytics", "fact_encounters", schemas.FACT_ENCOUNTERS))
+    assert "Join" not in listed._jdf.queryExecution().executedPlan().toString()
