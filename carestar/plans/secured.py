@@ -1,6 +1,6 @@
 """Dashboard datasets for every user, each restricted to the user's regions.
 
-All users' rows of a dataset are written at once, sorted by user, as a new
+All users' rows of a dataset are written at once, each file sorted by user, as a new
 version under ``extracts/secured``.  The log ``ops/secured_extracts`` commits a
 version and says which users it holds; a user's datasets are those of the
 newest version that names the user.  So a refresh replaces the copies of the
@@ -78,7 +78,7 @@ def _write(wh: Warehouse, star: Star, granted: DataFrame) -> DataFrame:
     for name, rows in datasets.items():
         seen = rows.join(regions, "_region").drop("_region")
         target = f"{_version(wh, number)}/{name}"
-        seen.repartitionByRange("user_name", "state", "hospital_name").sortWithinPartitions("user_name").write.parquet(target)
+        seen.sortWithinPartitions("user_name").write.parquet(target)
         per_user = wh.spark.read.parquet(target).groupBy("user_name").agg(F.count("*").alias("row_count"))
         counts.append(users.join(per_user, "user_name", "left").select("user_name", F.lit(name).alias("dataset"), F.coalesce("row_count", F.lit(0)).alias("row_count")))
     star.dim_date.write.parquet(f"{_version(wh, number)}/{SHARED}")
