@@ -8,7 +8,7 @@ rounded score it shows.  Windows always run on already-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.rounding import round_half_up
@@ -18,56 +18,50 @@ from carestar.plans.model import Star
 
 # -------------------------------------------------------------------- views
 
+def _per_hospital_group(facts: DataFrame, star: Star, hospital: list[str], detail: list[str], values: dict[str, Column]) -> DataFrame:
+    """``values`` of the facts per distinct ``hospital`` attributes and ``detail``.
+
+    Hospitals that agree in the attributes share the smallest of their keys.
+    Facts are grouped by that number and the texts are added to the result, so
+    that neither the aggregate's memory nor its shuffle holds them per group.
+    """
+    alike = Window.partitionBy(*hospital)
+    members = star.dim_hospital.select("hospital_key", *hospital, F.min("hospital_key").over(alike).alias("_group"))
+    grouped = facts.join(members.select("hospital_key", "_group"), "hospital_key").groupBy("_group", *detail).agg(
+        *(value.alias(name) for name, value in values.items()))
+    return grouped.join(members.where("hospital_key = _group").drop("hospital_key"), "_group").select(*hospital, *detail, *values)
+
+
+def readmission_view(star: Star, hospital_count: Column) -> DataFrame:
+    """Readmission facts per hospital name, state, region, year, month and quarter, with hospitals counted as given."""
+    facts = star.facts_with(date=True, diagnosis=True).where(F.col("category") == "Readmission")
+    return _per_hospital_group(facts, star, ["hospital_name", "state", "region"], ["year", "month_name", "quarter"], {
+        "avg_readmission_rate": F.avg("readmission_rate"), "total_cases": F.sum("sample_size"), "hospital_count": hospital_count})
+
+
 def vw_readmission_rate(star: Star) -> DataFrame:
     """Readmission facts per hospital name, state, region, year, month and quarter."""
-    return (
-        star.facts_with(hospital=True, date=True, diagnosis=True)
-        .where(F.col("category") == "Readmission")
-        .groupBy("hospital_name", "state", "region", "year", "month_name", "quarter")
-        .agg(
-            F.avg("readmission_rate").alias("avg_readmission_rate"),
-            F.sum("sample_size").alias("total_cases"),
-            F.count_distinct("hospital_key").alias("hospital_count"),
-        )
-    )
+    return readmission_view(star, F.count_distinct("hospital_key"))
 
 
 def vw_avg_los(star: Star) -> DataFrame:
     """Mean length of stay per hospital name, state, type, measure, year and quarter."""
-    return (
-        star.facts_with(hospital=True, date=True, diagnosis=True)
-        .groupBy("hospital_name", "state", "hospital_type", "measure_name", "year", "quarter")
-        .agg(
-            F.avg("avg_los_days").alias("avg_length_of_stay"),
-            F.sum("sample_size").alias("total_cases"),
-        )
-    )
+    facts = star.facts_with(date=True, diagnosis=True)
+    return _per_hospital_group(facts, star, ["hospital_name", "state", "hospital_type"], ["measure_name", "year", "quarter"], {
+        "avg_length_of_stay": F.avg("avg_los_days"), "total_cases": F.sum("sample_size")})
 
 
 def vw_cauti_index(star: Star) -> DataFrame:
     """Infection facts: mean CAUTI index and patient days per name, state, region, year, month."""
-    return (
-        star.facts_with(hospital=True, date=True, diagnosis=True)
-        .where(F.col("category") == "Infection")
-        .groupBy("hospital_name", "state", "region", "year", "month_name")
-        .agg(
-            F.avg("cauti_index").alias("avg_cauti_index"),
-            F.sum("sample_size").alias("total_patient_days"),
-        )
-    )
+    facts = star.facts_with(date=True, diagnosis=True).where(F.col("category") == "Infection")
+    return _per_hospital_group(facts, star, ["hospital_name", "state", "region"], ["year", "month_name"], {
+        "avg_cauti_index": F.avg("cauti_index"), "total_patient_days": F.sum("sample_size")})
 
 
 def vw_encounter_volume(star: Star) -> DataFrame:
     """Encounters, cases and mean score per hospital name, state, region, type and month."""
-    return (
-        star.facts_with(hospital=True, date=True)
-        .groupBy("hospital_name", "state", "region", "hospital_type", "year", "month", "month_name", "quarter")
-        .agg(
-            F.sum("encounter_volume").alias("total_encounters"),
-            F.sum("sample_size").alias("total_cases"),
-            F.avg("score").alias("avg_quality_score"),
-        )
-    )
+    return _per_hospital_group(star.facts_with(date=True), star, ["hospital_name", "state", "region", "hospital_type"], ["year", "month", "month_name", "quarter"], {
+        "total_encounters": F.sum("encounter_volume"), "total_cases": F.sum("sample_size"), "avg_quality_score": F.avg("score")})
 
 
 VIEWS = {

@@ -47,3 +47,9 @@ def test_dashboard_pages_scan_the_facts_once(spark, small):
     for name in ("executive_summary", "readmission_breakdown", "scorecard_points"):
         p = plan(getattr(queries, name)(spark, small))
         assert sum("readmission_rate:double" in line for line in p.splitlines() if "FileScan" in line) == 1, name
+
+
+def test_views_group_facts_by_number_not_by_text(spark, small):
+    for name in ("vw_readmission_rate", "vw_avg_los", "vw_cauti_index", "vw_encounter_volume"):
+        p = plan(getattr(queries, name)(spark, small))
+        assert "keys=[_group" in p and "keys=[hospital_name" not in p, name
