@@ -2,7 +2,7 @@
 
 For very large hospital counts these replace exact global work with
 bounded-size sketches: a quantile summary of the composite score and
-HyperLogLog++ distinct counts.  Both are ordinary aggregates with partial,
+HyperLogLog distinct counts.  Both are ordinary aggregates with partial,
 map-side steps.
 """
 
@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.plans.kpis import _scorecard_columns, scorecard_base
+from carestar.plans.kpis import _scorecard_columns, readmission_view, scorecard_base
 from carestar.plans.model import Star
 
 QUANTILE_STEPS = 1000          # grid of 1001 quantiles: 0.001 apart
 QUANTILE_ACCURACY = 100_000    # rank error at most n / accuracy
+HOSPITAL_SKETCH = 14           # log2 of its registers: a standard error below 1 %
 
 
 def approx_percent_rank_desc(df: DataFrame, col: str, out: str,
@@ -53,15 +54,10 @@ def scorecard_percentile_approx(star: Star, low: float = 0.10, high: float = 0.9
     return ranked.where((F.col("score_percentile") <= low) | (F.col("score_percentile") >= high))
 
 
-def readmission_hospital_count_approx(star: Star, rsd: float = 0.01) -> DataFrame:
-    """The readmission view with a HyperLogLog++ distinct hospital count."""
-    return (
-        star.facts_with(hospital=True, date=True, diagnosis=True)
-        .where(F.col("category") == "Readmission")
-        .groupBy("hospital_name", "state", "region", "year", "month_name", "quarter")
-        .agg(
-            F.avg("readmission_rate").alias("avg_readmission_rate"),
-            F.sum("sample_size").alias("total_cases"),
-            F.approx_count_distinct("hospital_key", rsd).alias("hospital_count"),
-        )
-    )
+def readmission_hospital_count_approx(star: Star) -> DataFrame:
+    """The readmission view with the hospitals of a group counted by a HyperLogLog sketch.
+
+    The sketch lists its first hospitals and takes up its registers only in
+    groups with many, so the many small groups stay small.
+    """
+    return readmission_view(star, F.hll_sketch_estimate(F.hll_sketch_agg("hospital_key", HOSPITAL_SKETCH)))

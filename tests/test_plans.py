@@ -50,6 +50,10 @@ def test_dashboard_pages_scan_the_facts_once(spark, small):
 
 
 def test_views_group_facts_by_number_not_by_text(spark, small):
-    for name in ("vw_readmission_rate", "vw_avg_los", "vw_cauti_index", "vw_encounter_volume"):
+    for name in ("vw_readmission_rate", "vw_avg_los", "vw_cauti_index", "vw_encounter_volume", "readmission_hospital_count_approx"):
         p = plan(getattr(queries, name)(spark, small))
         assert "keys=[_group" in p and "keys=[hospital_name" not in p, name
+
+
+def test_hospital_counts_take_registers_only_in_large_groups(spark, small):
+    assert "approx_count_distinct" not in plan(queries.readmission_hospital_count_approx(spark, small))
