@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.rounding import round_half_up
 from carestar.operators.trends import month_index, spread_to_following_months, top_and_bottom
-from carestar.plans.kpis import scorecard_base, vw_encounter_volume
+from carestar.plans.kpis import hospital_totals, scorecard_base, vw_encounter_volume
 from carestar.plans.model import Star
 
 
@@ -139,11 +139,7 @@ def readmission_breakdown(star: Star) -> DataFrame:
 
 def cauti_extremes(star: Star, n: int = 10) -> DataFrame:
     """The ``n`` hospitals with the highest and lowest mean CAUTI index."""
-    per_hospital = (
-        star.facts_with(hospital=True)
-        .groupBy("provider_id", "hospital_name", "state")
-        .agg(F.avg("cauti_index").alias("avg_cauti_index"))
-    )
+    per_hospital = hospital_totals(star, ["provider_id", "hospital_name", "state"], {"avg_cauti_index": F.avg("cauti_index")})
     ranked = top_and_bottom(per_hospital, "avg_cauti_index", n)
     return ranked.select("extreme", "place", "provider_id", "hospital_name", "state", "avg_cauti_index")
 

@@ -137,19 +137,20 @@ def cauti_rolling_rows(star: Star) -> DataFrame:
     )
 
 
+def hospital_totals(star: Star, columns: list[str], values: dict[str, Column]) -> DataFrame:
+    """``values`` over all facts of each hospital that has any, beside the hospital's ``columns``.
+
+    Facts are grouped by the hospital's key alone; its texts join the result.
+    """
+    totals = star.fact.groupBy("hospital_key").agg(*(value.alias(name) for name, value in values.items()))
+    return totals.join(star.dim_hospital.select("hospital_key", *columns), "hospital_key").select(*columns, *values)
+
+
 def scorecard_base(star: Star) -> DataFrame:
     """Per-hospital KPI means over all facts (joined to the hospital only)."""
-    return (
-        star.facts_with(hospital=True)
-        .groupBy("provider_id", "hospital_name", "state", "region")
-        .agg(
-            F.avg("score").alias("mean_score"),
-            F.sum("encounter_volume").alias("total_encounters"),
-            F.avg("readmission_rate").alias("mean_readmission"),
-            F.avg("avg_los_days").alias("mean_los"),
-            F.avg("cauti_index").alias("mean_cauti"),
-        )
-    )
+    return hospital_totals(star, ["provider_id", "hospital_name", "state", "region"], {
+        "mean_score": F.avg("score"), "total_encounters": F.sum("encounter_volume"), "mean_readmission": F.avg("readmission_rate"),
+        "mean_los": F.avg("avg_los_days"), "mean_cauti": F.avg("cauti_index")})
 
 
 def _scorecard_columns(base: DataFrame) -> DataFrame:

@@ -57,3 +57,9 @@ def test_views_group_facts_by_number_not_by_text(spark, small):
 
 def test_hospital_counts_take_registers_only_in_large_groups(spark, small):
     assert "approx_count_distinct" not in plan(queries.readmission_hospital_count_approx(spark, small))
+
+
+def test_scorecards_group_facts_by_hospital_key(spark, small):
+    for name in ("hospital_scorecard", "scorecard_points", "scorecard_extremes", "cauti_extremes"):
+        p = plan(getattr(queries, name)(spark, small))
+        assert "keys=[hospital_key" in p and "keys=[provider_id" not in p, name
