@@ -37,8 +37,8 @@ def test_fact_guard_reads_only_the_batch_years(spark, small):
     wh = Warehouse(spark, new_run_folder(spark, "test-prune"))
     refresh.create_tables(wh)
     landed = refresh.land_raw_feeds(wh, h, m)
-    refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"])
-    batch = landed["complications_deaths"].where("START_DATE LIKE '%/2020'")
+    load = refresh.load_dimensions_and_facts(wh, landed["hospital_general"], landed["complications_deaths"])
+    batch = load.candidates.where("year(period_start) = 2020")
     p = plan(refresh.stored_facts_for(wh, batch))
     assert "PartitionFilters: [(isnull(period_year" in p and "2020" in p
 
