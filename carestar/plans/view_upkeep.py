@@ -91,8 +91,9 @@ def view_changes(star: Star, versions: DataFrame, view: ViewGroups, save: Callab
 
     # A hospital's totals and group per detail, after each day that changed either.
     line = ["provider_id", *view.detail]
+    # Dealt by what the window below needs, so that the sums per day are not shuffled again for it.
     days = (loaded.unionByName(loaded.select(*line).distinct().join(moves, "provider_id"), allowMissingColumns=True)
-            .groupBy(*line, "run_date").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals), F.first("group", ignorenulls=True).alias("group")))
+            .repartition(*line).groupBy(*line, "run_date").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals), F.first("group", ignorenulls=True).alias("group")))
     in_order = Window.partitionBy(*line).orderBy("run_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     held = days.withColumns({"group": F.last("group", ignorenulls=True).over(so_far)} | {f"held_{c}": F.sum(c).over(so_far) for c in totals})
@@ -110,7 +111,7 @@ def view_changes(star: Star, versions: DataFrame, view: ViewGroups, save: Callab
     signed = held.select("run_date", *view.detail, F.inline(F.array_compact(F.array(enters, F.when(moved, leaves)))))
 
     summed = ["hospitals", *totals]
-    touched = signed.groupBy("run_date", *view.keys).agg(*(F.sum(c).alias(c) for c in summed))
+    touched = signed.repartition(*view.keys).groupBy("run_date", *view.keys).agg(*(F.sum(c).alias(c) for c in summed))
     of_group = Window.partitionBy(*view.keys).orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     after = touched.select("run_date", *view.keys, *(F.sum(c).over(of_group).alias(c) for c in summed))
 

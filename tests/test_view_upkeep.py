@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from carestar.plans import loads
 from carestar.plans.kpis import VIEWS
 from carestar.plans.model import Star
 from carestar.plans.refresh import current_star, load_dimensions_and_facts
-from carestar.plans.view_upkeep import KEPT_VIEWS, keep_views, view_after
+from carestar.plans.view_upkeep import KEPT_VIEWS, VERSIONS, keep_views, view_after, view_changes
 from carestar.plans.warehouse import Warehouse, new_run_folder
 from carestar.sources.feeds import clean_hospital_feed, clean_measure_feed
 from compare import _close, _sort_key
@@ -75,3 +76,12 @@ def test_logs_of_a_whole_history_end_in_the_views(spark, medium):
     star = current_star(wh)
     for name in KEPT_VIEWS:
         assert same(wh.read("analytics", name), VIEWS[name](star)), name
+
+
+def test_running_totals_are_not_shuffled_again_after_the_sums_per_day(spark, small):
+    wh, star = Warehouse(spark, new_run_folder(spark, "test-views")), queries.star_of(spark, small)
+    versions = loads.hospital_sources(loads.tag_runs(queries.clean_hospital_feed(spark, small))).select(*VERSIONS.fieldNames())
+    for name, view in KEPT_VIEWS.items():
+        changes = view_changes(star, versions, view, lambda df, name=name: wh.replace("staging", name, df))
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning(" in plan and not re.search(r"Exchange hashpartitioning\([^)]*run_date", plan), name
