@@ -24,6 +24,7 @@ OPEN_WINDOWS = 64
 WIDTH = 4  # bytes of an id
 FIELDS = ["start", "ids", "doc_tokens", "sequence_id", "offset"]
 ROWS_PER_BATCH = 2048
+TOKENS_PER_BATCH = 1_000_000
 
 
 class Windows:
@@ -105,9 +106,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096,
                     if closed:
                         close(closed, True)
                 size += total
-                if len(out) >= ROWS_PER_BATCH or size > 4_000_000 and out:
+                if len(out) >= ROWS_PER_BATCH or size > TOKENS_PER_BATCH and out:
                     size = 0
                     yield flush()
+            batch = text = None  # else two batches of texts are in memory while the next one is read
         for pieces in windows.rest():
             close(pieces, False)
         if out:

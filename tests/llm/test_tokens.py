@@ -97,6 +97,21 @@ def test_packing_keeps_every_id_once_with_little_padding(docs):
     assert len(sequences) * 256 < 1.2 * sum(len(x) // 4 for x in want.values()) + 8 * 256
 
 
+def test_packing_hands_over_batches_of_a_few_megabytes(spark, monkeypatch):
+    import pyspark
+
+    steps = []
+    monkeypatch.setattr(pyspark.TaskContext, "get", lambda: pyspark.TaskContext())
+    monkeypatch.setattr(pyspark.TaskContext, "partitionId", lambda self: 0)
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, step, schema: steps.append(step) or spark.createDataFrame([], schema))
+    pack(docs, WORDS, 2)
+    texts = pa.RecordBatch.from_pydict({"id": range(60), "text": ["the cat " * 25_000] * 60})
+    made = list(steps[0](iter([texts])))
+    assert sum(len(ids) for b in made for ids in b.column("ids").to_pylist()) == 60 * 50_001 * 4
+    assert max(b.nbytes for b in made) < 5_000_000
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(none, PIECES).isEmpty()
