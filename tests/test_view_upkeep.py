@@ -85,3 +85,12 @@ def test_running_totals_are_not_shuffled_again_after_the_sums_per_day(spark, sma
         changes = view_changes(star, versions, view, lambda df, name=name: wh.replace("staging", name, df))
         plan = changes._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning(" in plan and not re.search(r"Exchange hashpartitioning\([^)]*run_date", plan), name
+
+
+def test_a_view_shuffles_its_facts_once(spark, small):
+    wh, star = Warehouse(spark, new_run_folder(spark, "test-views")), queries.star_of(spark, small)
+    versions = loads.hospital_sources(loads.tag_runs(queries.clean_hospital_feed(spark, small))).select(*VERSIONS.fieldNames())
+    for name, view in KEPT_VIEWS.items():
+        changes = view_changes(star, versions, view, lambda df, name=name: wh.replace("staging", name, df))
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(") == 1, name
